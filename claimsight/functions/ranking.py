@@ -107,16 +107,28 @@ def global_row_number(df: DataFrame, keys: Sequence[SortKey], name: str = "row_n
     return with_range.withColumn(name, offset + F.row_number().over(w)).drop("_range")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other; keeps one copy of each key column."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def grouped_running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
                            descending: bool = True, buckets: int = 1024, lo: float = 0.0,
-                           hi: float = 1.0) -> DataFrame:
+                           hi: float = 1.0, with_next: bool = False) -> DataFrame:
     """Running sums of ``value_cols`` within each group, ordered by ``order_col``.
 
     Rows must already be one per (group, order value).  Meant for scores in
     [lo, hi]: the order value is cut into ``buckets`` fixed ranges, the running
     sum inside a (group, range) runs as its own window partition, and the small
-    table of range totals (groups x buckets rows) supplies each range's offset.
-    Adds ``cum_<v>`` (inclusive) for each value column.
+    table of range totals (at most groups x buckets rows) supplies each range's
+    offset.  Adds ``cum_<v>`` (inclusive) for each value column; with
+    ``with_next`` also ``next_<v>`` (the values of the following row in the
+    order, across ranges) and ``has_next``.
     """
     width = (hi - lo) / buckets
     x = F.col(order_col)
@@ -124,16 +136,25 @@ def grouped_running_totals(df: DataFrame, group_cols: Sequence[str], order_col:
     if descending:
         b = F.lit(buckets - 1) - b
     staged = df.withColumn("_bucket", b)
-    totals = staged.groupBy(*group_cols, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in value_cols])
-    w_tot = (Window.partitionBy(*group_cols).orderBy("_bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*group_cols, "_bucket",
-                            *[F.coalesce(F.sum(f"_t_{v}").over(w_tot), F.lit(0)).alias(f"_o_{v}") for v in value_cols])
+    first_key = x if descending else -x
+    totals = staged.groupBy(*group_cols, "_bucket").agg(
+        *[F.sum(v).alias(f"_t_{v}") for v in value_cols],
+        F.max(F.struct(first_key.alias("_k"), *[F.col(v) for v in value_cols])).alias("_first"))
+    w_tot = Window.partitionBy(*group_cols).orderBy("_bucket")
+    w_prev = w_tot.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *group_cols, "_bucket",
+        *[F.coalesce(F.sum(f"_t_{v}").over(w_prev), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
+        F.lead("_first").over(w_tot).alias("_next_first"))
     ordered = x.desc() if descending else x.asc()
-    w_in = (Window.partitionBy(*group_cols, "_bucket").orderBy(ordered)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    joined = staged.join(offsets, [*group_cols, "_bucket"], "inner")
-    return joined.select(
-        *[c for c in df.columns],
-        *[(F.col(f"_o_{v}") + F.sum(v).over(w_in)).alias(f"cum_{v}") for v in value_cols],
-    )
+    w_order = Window.partitionBy(*group_cols, "_bucket").orderBy(ordered)
+    w_in = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = join_null_safe(staged, offsets, [*group_cols, "_bucket"])
+    out = [*[F.col(c) for c in df.columns],
+           *[(F.col(f"_o_{v}") + F.sum(v).over(w_in)).alias(f"cum_{v}") for v in value_cols]]
+    if with_next:
+        has_local = F.lead(F.lit(1)).over(w_order).isNotNull()
+        out += [F.when(has_local, F.lead(v).over(w_order)).otherwise(F.col(f"_next_first.{v}")).alias(f"next_{v}")
+                for v in value_cols]
+        out.append((has_local | F.col("_next_first").isNotNull()).alias("has_next"))
+    return joined.select(*out)
