@@ -35,3 +35,8 @@ def odd_dir():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="claimsight-run-")
+
+
+@pytest.fixture(scope="session")
+def data_root_dir():
+    return data_root()
