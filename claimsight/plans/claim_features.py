@@ -22,7 +22,7 @@ def _claims(spark: SparkSession, base_dir: str) -> DataFrame:
 def save_state(spark: SparkSession, state: dict, path: str) -> None:
     """Write small fitted state (fill values, statistics) as one JSON record."""
     spark.createDataFrame([(json.dumps(state, sort_keys=True),)], "state string").coalesce(1) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
 
 
 def load_state(spark: SparkSession, path: str) -> dict:
@@ -67,7 +67,7 @@ def derive_claim_features(spark: SparkSession, base_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     encoded, codes = FE.label_encode(_claims(spark, base_dir))
     if state_dir:
-        codes.write.mode("overwrite").parquet(f"{state_dir}/category_codes")
+        codes.write.parquet(f"{state_dir}/category_codes")
     return encoded
 
 

@@ -22,7 +22,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def write_splits(splits: DataFrame, path: str) -> None:
     """Write split assignments as Parquet partitioned by split."""
-    splits.write.mode("overwrite").partitionBy("split").parquet(path)
+    splits.write.partitionBy("split").parquet(path)
 
 
 def load_or_create_splits(spark: SparkSession, claims: DataFrame, path: str | None, seed: int = S.DEFAULT_SEED
