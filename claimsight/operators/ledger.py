@@ -150,7 +150,13 @@ def service_center_risk(ledger: DataFrame, min_claims: int = 10, early_days: int
         F.count_distinct("customer_id").alias("customers"),
         F.sum(gap).alias("days_sum"),
         F.count_distinct("product_type").alias("product_variety"),
-    ).where(F.col("total_claims") >= min_claims)
+    )
+    return _risk_report(g, min_claims)
+
+
+def _risk_report(g: DataFrame, min_claims: int) -> DataFrame:
+    """The centre risk report from per-centre totals (claims, early, amount, customers, days, products)."""
+    g = g.where(F.col("total_claims") >= min_claims)
     n = F.col("total_claims")
     early_pct = F.col("early") * 100.0 / n
     per_customer = F.when(F.col("customers") > 0, n / F.col("customers"))
@@ -161,16 +167,57 @@ def service_center_risk(ledger: DataFrame, min_claims: int = 10, early_days: int
     score = F.when(per_customer.isNotNull(), score)
     return g.select(
         "service_center",
-        "total_claims",
+        F.col("total_claims").cast("long").alias("total_claims"),
         ratio_half_up(F.col("early") * 100, n, 2).alias("early_failure_pct"),
         ratio_half_up(cents("amount_sum"), n * 100, 2).alias("avg_claim_amount"),
         ratio_half_up(n, F.col("customers"), 2).alias("claims_per_customer"),
         ratio_half_up(F.col("days_sum"), n, 1).alias("avg_days_to_claim"),
-        "product_variety",
+        F.col("product_variety").cast("long").alias("product_variety"),
         round_half_up(score, 2).alias("risk_score"),
     ).orderBy(F.desc_nulls_last("risk_score"), F.desc("early_failure_pct"))
 
 
+def center_risk_partials(ledger: DataFrame, early_days: int = 14) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Mergeable partial state of the centre risk report for a slice of ledger rows.
+
+    Per-centre sums, plus the distinct (centre, customer) and (centre, product)
+    pairs needed for the distinct counts.
+    """
+    valid = ledger.where(dates_in_order() & amount_positive())
+    sums = valid.groupBy("service_center").agg(
+        F.count(F.lit(1)).alias("total_claims"),
+        F.count_if(F.col("claim_date") <= F.date_add("purchase_date", early_days)).alias("early"),
+        F.sum("claim_amount").cast("decimal(30,2)").alias("amount_sum"),
+        F.sum(days_between("claim_date", "purchase_date")).cast("long").alias("days_sum"))
+    customers = valid.where(F.col("customer_id").isNotNull()).select("service_center", "customer_id").distinct()
+    products = valid.where(F.col("product_type").isNotNull()).select("service_center", "product_type").distinct()
+    return sums, customers, products
+
+
+def merge_center_sums(new: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Add per-centre sums of two slices (NULL centre is its own key)."""
+    if old is None:
+        return new
+    both = old.unionByName(new)
+    return both.groupBy("service_center").agg(
+        F.sum("total_claims").cast("long").alias("total_claims"), F.sum("early").cast("long").alias("early"),
+        F.sum("amount_sum").cast("decimal(30,2)").alias("amount_sum"),
+        F.sum("days_sum").cast("long").alias("days_sum"))
+
+
+def center_risk_from_partials(sums: DataFrame, customers: DataFrame, products: DataFrame,
+                              min_claims: int = 10) -> DataFrame:
+    """The centre risk report from merged partial state."""
+    from claimsight.functions.ranking import join_null_safe
+    c = customers.groupBy("service_center").agg(F.count(F.lit(1)).alias("customers"))
+    p = products.groupBy("service_center").agg(F.count(F.lit(1)).alias("product_variety"))
+    g = join_null_safe(join_null_safe(sums, c, ["service_center"], "left"), p, ["service_center"], "left")
+    g = g.select("service_center", "total_claims", "early", "amount_sum", "days_sum",
+                 F.coalesce("customers", F.lit(0)).alias("customers"),
+                 F.coalesce("product_variety", F.lit(0)).alias("product_variety"))
+    return _risk_report(g, min_claims)
+
+
 def product_fraud_loss(ledger: DataFrame, min_claims: int = 10, ignore_case: bool = False) -> DataFrame:
     """Fraud rate and estimated loss per product type over labelled, validly dated claims.
 

@@ -89,3 +89,19 @@ def minmax_scale(spark: SparkSession, base_dir: str, state_dir: str | None = Non
 
 def robust_scale(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     return _scaled(spark, base_dir, FE.fit_robust, state_dir, "robust_scaler")
+
+
+def ingest_warranty_claims(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
+    """Type the labelled claim extract under the declared schema and write it as Parquet.
+
+    Here the extract is the stored ``warranty_claims`` table; ``read_claims_csv``
+    does the same for header CSV files.  Returns the table read back.
+    """
+    import uuid
+
+    from claimsight.plans.training import artifacts_dir
+    from claimsight.sources.claims_csv import typed_claims, write_claims_table
+    out_path = out_path or f"{artifacts_dir(spark, base_dir)}/ingest-{uuid.uuid4().hex[:8]}"
+    typed = typed_claims(_claims(spark, base_dir), na_tokens=[])
+    write_claims_table(typed, out_path)
+    return spark.read.parquet(out_path)

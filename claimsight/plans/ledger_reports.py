@@ -78,3 +78,41 @@ def repeat_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def monthly_fraud_trend(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return L.monthly_fraud_trend(_ledger(spark, base_dir), _scores(spark, base_dir), as_of)
+
+
+def ledger_report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the whole ledger report set and write each report as Parquet.
+
+    Validates ledger rows, merges score rows into one current score per claim
+    (the reports' score input), and writes the integrity summary, invalid-date
+    breakdown, centre risk, product loss, top investigations, investigation
+    summary, repeat customers and monthly trend.  Returns one row per report
+    with its row count and folder.
+    """
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from claimsight.plans.training import artifacts_dir
+    out_dir = out_dir or f"{artifacts_dir(spark, base_dir)}/reports-{uuid.uuid4().hex[:8]}"
+    ledger = _ledger(spark, base_dir)
+    scores = L.current_claim_scores(_scores(spark, base_dir))
+    reports = {
+        "valid_claims": L.valid_claims(ledger),
+        "integrity_summary": L.integrity_summary(ledger),
+        "invalid_date_breakdown": L.invalid_date_breakdown(ledger),
+        "service_center_risk": L.service_center_risk(ledger),
+        "product_fraud_loss": L.product_fraud_loss(ledger),
+        "top_investigations": L.top_investigations(ledger, scores),
+        "investigation_summary": L.investigation_summary(ledger, scores),
+        "repeat_customer_patterns": L.repeat_customer_patterns(ledger),
+        "repeat_customer_summary": L.repeat_customer_summary(ledger),
+        "monthly_fraud_trend": L.monthly_fraud_trend(ledger, scores, as_of),
+    }
+    rows = []
+    for name, df in reports.items():
+        path = f"{out_dir}/{name}"
+        df.write.parquet(path)
+        rows.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(rows, "report string, rows long, path string").orderBy(F.col("report"))
