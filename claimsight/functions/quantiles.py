@@ -1,20 +1,20 @@
 """Exact and approximate quantiles of several columns in one pass.
 
 Exact quantiles interpolate linearly between order statistics at position
-p * (n - 1), as pandas does.  Values are first counted per distinct value
-(a partial-then-final aggregate), and the percentile runs over those counts,
-so its memory grows with the number of distinct values, not rows.  For
-columns with unbounded distinct values at very large scale use the
-approximate variant.
+p * (n - 1), as pandas does.  They are computed by distributed selection over
+per-value counts, so no task holds a whole column; the approximate variant
+(Greenwald-Khanna sketches) needs a single pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsight.functions.ranking import join_null_safe
+
 
 def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",
                 value_col: str = "value") -> DataFrame:
@@ -25,22 +25,52 @@ def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_n
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    group_cols: Sequence[str] = (), name_col: str = "column_name") -> DataFrame:
+                    group_cols: Sequence[str] = (), name_col: str = "column_name", buckets: int = 4096) -> DataFrame:
     """Interpolated quantiles ``q0, q1, …`` (one per prob) of each column, per group.
 
-    Returns one row per (group, column) with at least one non-NULL value.
+    Exact and distributed: values are counted per distinct value, each
+    (group, column) is cut into ``buckets`` equal-width value ranges, running
+    counts come from per-range totals plus a window inside each range, and the
+    order statistics at positions floor(p (n-1)) and ceil(p (n-1)) are picked
+    by an equi-join on their positions' range.  Returns one row per (group,
+    column) with at least one non-NULL value.
     """
-    if group_cols:
-        lv = df.select(*group_cols, F.explode(F.array(*[
-            F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("value")) for c in columns
-        ])).alias("_kv")).select(*group_cols, f"_kv.{name_col}", "_kv.value")
-    else:
-        lv = long_values(df, columns, name_col)
-    counted = (lv.where(F.col("value").isNotNull())
-               .groupBy(*group_cols, name_col, "value").agg(F.count(F.lit(1)).alias("_n")))
-    q = F.percentile(F.col("value"), F.array(*[F.lit(float(p)) for p in probs]), F.col("_n"))
-    out = counted.groupBy(*group_cols, name_col).agg(q.alias("_q"))
-    return out.select(*group_cols, name_col, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+    keys = [*group_cols, name_col]
+    kv = F.explode(F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("value"))
+                             for c in columns])).alias("_kv")
+    lv = df.select(*group_cols, kv).select(*group_cols, f"_kv.{name_col}", "_kv.value")
+    counted = (lv.where(F.col("value").isNotNull() & ~F.isnan("value"))
+               .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")))
+    stats = counted.groupBy(*keys).agg(F.sum("_n").alias("_total"), F.min("value").alias("_lo"),
+                                       F.max("value").alias("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
+    bucket = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
+        F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(buckets - 1))).cast("int")
+    staged = join_null_safe(counted, stats, keys).withColumn("_b", bucket)
+    bucket_totals = staged.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
+    w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = bucket_totals.select(*keys, "_b", F.coalesce(F.sum("_bn").over(w_b), F.lit(0)).alias("_off"))
+    w_in = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = join_null_safe(staged, offsets, [*keys, "_b"]).select(
+        *keys, "value", "_n", "_total",
+        (F.col("_off") + F.coalesce(F.sum("_n").over(w_in), F.lit(0))).alias("_before"))
+    # Each value covers 0-based positions [_before, _before + _n); keep the ones holding a wanted position.
+    wanted = []
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_total") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        wanted.append(F.struct(F.lit(i).alias("i"), (pos - lo).alias("frac"),
+                               ((lo >= F.col("_before")) & (lo < F.col("_before") + F.col("_n"))).alias("is_lo"),
+                               ((hi >= F.col("_before")) & (hi < F.col("_before") + F.col("_n"))).alias("is_hi")))
+    hits = (ranked.select(*keys, "value", F.explode(F.array(*wanted)).alias("_w"))
+            .where(F.col("_w.is_lo") | F.col("_w.is_hi")))
+    picked = hits.groupBy(*keys, F.col("_w.i").alias("i")).agg(
+        F.max(F.when(F.col("_w.is_lo"), F.col("value"))).alias("_vlo"),
+        F.max(F.when(F.col("_w.is_hi"), F.col("value"))).alias("_vhi"),
+        F.max("_w.frac").alias("_frac"))
+    q = picked.select(*keys, "i", (F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo"))).alias("q"))
+    out = q.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(f"q{i}") for i in range(len(probs))])
+    return out
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], accuracy: int = 10000,

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 SortKey = tuple[str, bool]  # (column name, ascending)
 
 _SAMPLES_PER_RANGE = 64
+_ROWS_PER_RANGE = 2_000_000  # upper target for one range, so a range fits one task's memory
 
 
 def _compare(a, b, ascending: Sequence[bool]) -> int:
@@ -78,13 +79,13 @@ def global_row_number(df: DataFrame, keys: Sequence[SortKey], name: str = "row_n
     consecutive numbers in an unspecified order.
     """
     spark = df.sparkSession
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     key_names = [k for k, _ in keys]
     ascending = [a for _, a in keys]
     order = [F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys]
 
     total = df.count()
+    if ranges is None:
+        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // _ROWS_PER_RANGE))
     bounds: list[tuple] = []
     if total > 0 and ranges > 1:
         fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / total)

@@ -41,6 +41,17 @@ def amount_positive(amount: str = "claim_amount") -> Column:
     return F.coalesce(a.isNotNull() & (a > 0), F.lit(False))
 
 
+def dated_rows() -> Column:
+    """Filter form of ``dates_in_order``: plain predicates, so NOT NULL tests reach the Parquet scan."""
+    p, c = F.col("purchase_date"), F.col("claim_date")
+    return p.isNotNull() & c.isNotNull() & (c >= p)
+
+
+def valid_rows() -> Column:
+    """Filter form of dates in order and a positive amount (pushable to the scan)."""
+    return dated_rows() & (F.col("claim_amount") > 0)
+
+
 def normalize_fraud_label(ledger: DataFrame, ignore_case: bool = False) -> DataFrame:
     """Map the ledger's free-text fraud label to a 0/1 flag (NULL when unlabelled)."""
     return ledger.select("claim_id", "fraud_label", is_confirmed_fraud("fraud_label", ignore_case).alias("is_fraud"))
@@ -141,7 +152,7 @@ def service_center_risk(ledger: DataFrame, min_claims: int = 10, early_days: int
     + 0.3 * max(0, (mean amount - 1000) / 100), from unrounded parts.  Centres
     with fewer than ``min_claims`` valid claims are left out.
     """
-    valid = ledger.where(dates_in_order() & amount_positive())
+    valid = ledger.where(valid_rows())
     gap = days_between("claim_date", "purchase_date")
     g = valid.groupBy("service_center").agg(
         F.count(F.lit(1)).alias("total_claims"),
@@ -183,7 +194,7 @@ def center_risk_partials(ledger: DataFrame, early_days: int = 14) -> tuple[DataF
     Per-centre sums, plus the distinct (centre, customer) and (centre, product)
     pairs needed for the distinct counts.
     """
-    valid = ledger.where(dates_in_order() & amount_positive())
+    valid = ledger.where(valid_rows())
     sums = valid.groupBy("service_center").agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.count_if(F.col("claim_date") <= F.date_add("purchase_date", early_days)).alias("early"),
@@ -223,7 +234,7 @@ def product_fraud_loss(ledger: DataFrame, min_claims: int = 10, ignore_case: boo
 
     Loss = confirmed frauds x mean amount of all the product's claims.
     """
-    rows = ledger.where(F.col("fraud_label").isNotNull() & dates_in_order())
+    rows = ledger.where(F.col("fraud_label").isNotNull() & dated_rows())
     g = rows.groupBy("product_type").agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.sum(is_confirmed_fraud("fraud_label", ignore_case)).cast("long").alias("confirmed_fraud"),
@@ -256,7 +267,7 @@ _RANK_KEYS = [("fraud_score", False), ("claim_amount", False), ("claim_id", True
 
 
 def _valid_for_scoring(ledger: DataFrame) -> DataFrame:
-    return (ledger.where(dates_in_order() & amount_positive())
+    return (ledger.where(valid_rows())
             .withColumn("days_to_claim", days_between("claim_date", "purchase_date")))
 
 
@@ -335,7 +346,7 @@ def repeat_customer_patterns(ledger: DataFrame) -> DataFrame:
     Grouping by customer tolerates a customer holding a large share of rows:
     each task pre-aggregates its rows before the shuffle.
     """
-    rows = ledger.where(dates_in_order())
+    rows = ledger.where(dated_rows())
     return (rows.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.count_distinct("service_center").alias("service_centers_used"),
