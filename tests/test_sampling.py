@@ -92,3 +92,9 @@ def test_smote_balances_and_interpolates(spark, sf_dir):
         *[F.max(c).alias(f"hi_{c}") for c in ["Claim_Value", "Product_Age"]]).first()
     s = synth.agg(F.min("Claim_Value").alias("a"), F.max("Claim_Value").alias("b")).first()
     assert real.lo_Claim_Value <= s.a and s.b <= real.hi_Claim_Value
+
+
+def test_class_weights_matches_sql(spark, sf_dir, odd_dir):
+    from tests.oracle import assert_same
+    for base in (sf_dir, odd_dir):
+        assert_same(J.class_weights(spark, base), base, S.CLASS_WEIGHTS_SQL)
