@@ -78,6 +78,7 @@ DEFAULT_PARAMS = {
 }
 
 MAX_TREE_DEPTH = 15  # unlimited depth is capped for Spark's tree learners
+LOGISTIC_TOLERANCE = 1e-4  # convergence tolerance of the logistic regression solver
 
 
 def grid_settings(grid: dict) -> list[dict]:
@@ -181,7 +182,8 @@ def build_classifier(name: str, params: dict, n_train: int, seed: int = 42):
     p = {**DEFAULT_PARAMS.get(name, {}), **params}
     if name == "logistic_regression":
         mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}[p.get("penalty", "l2")]
-        return LogisticRegression(maxIter=1000, regParam=1.0 / (float(p["C"]) * max(n_train, 1)),
+        return LogisticRegression(maxIter=1000, tol=LOGISTIC_TOLERANCE,
+                                  regParam=1.0 / (float(p["C"]) * max(n_train, 1)),
                                   elasticNetParam=mix, standardization=False, weightCol="weight")
     if name == "random_forest":
         depth = p.get("max_depth") or MAX_TREE_DEPTH

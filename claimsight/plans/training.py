@@ -218,10 +218,16 @@ def train_fraud_models(spark: SparkSession, base_dir: str, models: Sequence[str]
     if search_rows:
         _write_json(spark, spark.createDataFrame(search_rows), f"{out_dir}/grid_search")
 
+    # Preprocessing does not depend on the model: fit it once on the training split and share it.
+    pre = MD.fit_preprocessing(train)
+    train_rows = MD.training_rows(train, pre).cache()
+    n_train = train_rows.count()
+
     def fit_one(item):
         name, params = item
         try:
-            return name, MD.fit_model(name, params, train, seed)[0]
+            clf = MD.build_classifier(name, params, n_train, seed).fit(MD.with_weights(train_rows, params, name))
+            return name, PipelineModel(stages=[*pre.stages(), clf])
         except Exception:  # a model that fails is left out, not fatal
             return name, None
 

@@ -144,3 +144,28 @@ def test_csv_ingest_round_trip(spark, odd_dir, scratch_dir):
     assert collections.Counter(map(tuple, back.collect())) == collections.Counter(map(tuple, table.collect()))
     typed = claim_features.ingest_warranty_claims(spark, odd_dir, f"{scratch_dir}/typed")
     assert collections.Counter(map(tuple, typed.collect())) == collections.Counter(map(tuple, table.collect()))
+
+
+def test_score_stream_equals_batch(spark, sf_dir, trained, scratch_dir):
+    from claimsight.streaming import jobs as SJ
+    batch = scoring_jobs.score_claims_batch(spark, sf_dir, out_dir=f"{scratch_dir}/batch")
+    root = f"{scratch_dir}/stream"
+    streamed = SJ.run_claim_scoring(spark, sf_dir, root=root)
+    assert collections.Counter(map(tuple, streamed.collect())) == collections.Counter(map(tuple, batch.collect()))
+    again = SJ.run_claim_scoring(spark, sf_dir, root=root)
+    assert again.count() == batch.count()
+
+
+def _auc(rows):
+    pos = [r.fraud_probability for r in rows if r.Fraud == 1]
+    neg = [r.fraud_probability for r in rows if r.Fraud == 0]
+    wins = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+@pytest.mark.parametrize("job,floor", [(training.train_logistic_regression, 0.65),
+                                       (training.train_decision_tree, 0.6)])
+def test_single_model_quality_floor(spark, sf_dir, job, floor):
+    rows = job(spark, sf_dir).collect()
+    assert all(0 <= r.fraud_probability <= 1 and r.is_fraud == int(r.fraud_probability >= 0.5) for r in rows)
+    assert _auc(rows) >= floor
