@@ -113,9 +113,9 @@ def iqr_filter(df: DataFrame, column: str = "Claim_Value") -> DataFrame:
     return joined.where(F.col(column).isNull() | F.col(column).between(lo, hi)).select(*df.columns)
 
 
-def fit_cleaning(df: DataFrame) -> dict:
+def fit_cleaning(df: DataFrame, deduplicated: bool = False) -> dict:
     """Fill values learned from deduplicated, decoded claims: medians and modes."""
-    decoded = decode_issue_codes(drop_duplicate_claims(df), keep_all=True)
+    decoded = decode_issue_codes(df if deduplicated else drop_duplicate_claims(df), keep_all=True)
     return {
         "medians": fit_medians(decoded, NUMERIC_FEATURES),
         "modes": fit_modes(decoded, [*CATEGORICAL_COLUMNS, *ISSUE_COLUMNS]),

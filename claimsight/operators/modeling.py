@@ -148,27 +148,35 @@ def code_stages(labels: dict[str, list[str]]) -> list:
 
 
 def fit_preprocessing(train: DataFrame) -> Preprocessing:
-    """Fit every preprocessing statistic on the training rows (deduplicated first)."""
-    deduped = C.drop_duplicate_claims(train)
-    cleaning = C.fit_cleaning(deduped)
-    cleaned = C.apply_cleaning(deduped, cleaning)
-    labelled = cleaned.where(F.col("Fraud").isNotNull())
-    rate_rows = labelled.groupBy(F.col("Service_Centre").cast("int").alias("c")).agg(F.avg("Fraud").alias("r")) \
-        .where(F.col("c").isNotNull()).collect()
-    overall = labelled.agg(F.avg("Fraud")).first()[0] or 0.0
-    rates = {r.c: r.r for r in rate_rows}
-    derived = derived_transformer(rates, overall).transform(cleaned)
-    prep = SQLTransformer(statement="SELECT * EXCEPT (" + ", ".join(f"`{c}`" for c in ENCODED) + "), "
-                          + ", ".join(f"COALESCE(CAST(`{c}` AS STRING), 'nan') AS `{c}`" for c in ENCODED)
-                          + " FROM __THIS__").transform(derived)
-    distinct = FE.category_code_table(prep, ENCODED).collect()
-    labels: dict[str, list[str]] = {c: [] for c in ENCODED}
-    for r in sorted(distinct, key=lambda r: (r.column, r.code)):
-        labels[r.column].append(r.value)
-    pre = Preprocessing(cleaning, rates, overall, labels)
-    coded = PipelineModel(stages=[C.cleaning_transformer(cleaning), derived_transformer(rates, overall),
-                                  *code_stages(labels)]).transform(deduped)
-    pre.scaling = FE.fit_standard(coded, FEATURES)
+    """Fit every preprocessing statistic on the training rows (deduplicated first).
+
+    The deduplicated rows are cached for the few small aggregates that read
+    them and released afterwards.
+    """
+    deduped = C.drop_duplicate_claims(train).cache()
+    try:
+        cleaning = C.fit_cleaning(deduped, deduplicated=True)
+        cleaned = C.apply_cleaning(deduped, cleaning)
+        labelled = cleaned.where(F.col("Fraud").isNotNull())
+        stats = labelled.groupBy(F.col("Service_Centre").cast("int").alias("c")).agg(
+            F.sum("Fraud").alias("s"), F.count(F.lit(1)).alias("n")).collect()
+        rates = {r.c: r.s / r.n for r in stats if r.c is not None}
+        total = sum(r.n for r in stats)
+        overall = (sum(r.s for r in stats) / total) if total else 0.0
+        derived = derived_transformer(rates, overall).transform(cleaned)
+        prep = SQLTransformer(statement="SELECT * EXCEPT (" + ", ".join(f"`{c}`" for c in ENCODED) + "), "
+                              + ", ".join(f"COALESCE(CAST(`{c}` AS STRING), 'nan') AS `{c}`" for c in ENCODED)
+                              + " FROM __THIS__").transform(derived)
+        distinct = FE.category_code_table(prep, ENCODED).collect()
+        labels: dict[str, list[str]] = {c: [] for c in ENCODED}
+        for r in sorted(distinct, key=lambda r: (r.column, r.code)):
+            labels[r.column].append(r.value)
+        pre = Preprocessing(cleaning, rates, overall, labels)
+        coded = PipelineModel(stages=[C.cleaning_transformer(cleaning), derived_transformer(rates, overall),
+                                      *code_stages(labels)]).transform(deduped)
+        pre.scaling = FE.fit_standard(coded, FEATURES)
+    finally:
+        deduped.unpersist()
     return pre
 
 

@@ -463,23 +463,31 @@ def train_decision_tree(spark: SparkSession, base_dir: str, grid: dict | None =
 
 def learning_curve(spark: SparkSession, base_dir: str, model_name: str = "logistic_regression", k: int = 5,
                    seed: int = 42) -> DataFrame:
-    """Train and validation accuracy at training fractions 0.1 ... 1.0 of each fold's training part."""
+    """Train and validation accuracy at training fractions 0.1 ... 1.0 of each fold's training part.
+
+    Subsets are nested: a training row is in fraction f when its seeded hash
+    draw is below f.  The fold x fraction fits run concurrently.
+    """
     claims = read_table(spark, base_dir, "warranty_claims").where(F.col("Fraud").isNotNull())
     folds = fold_vectors(claims, k, seed)
-    rows = []
-    for f, (tr, te) in enumerate(folds):
+    tasks = [(f, i) for f in range(len(folds)) for i in range(1, 11)]
+
+    def one(task):
+        f, i = task
+        tr, te = folds[f]
+        frac = i / 10.0
         keyed = tr.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed + 1), "claim_id"), F.lit(1000)) / 1000.0)
-        for i in range(1, 11):
-            frac = i / 10.0
-            subset = keyed.where(F.col("_u") < frac).drop("_u") if i < 10 else tr
-            n = subset.count()
-            labels = {r.label for r in subset.select("label").distinct().collect()}
-            if n == 0 or len(labels) < 2:
-                continue
-            clf = MD.build_classifier(model_name, MD.DEFAULT_PARAMS[model_name], n, seed).fit(
-                MD.with_weights(subset, None, model_name))
-            acc = F.avg((F.col("prediction") == F.col("label")).cast("double"))
-            rows.append((frac, f, n, clf.transform(subset).agg(acc).first()[0], clf.transform(te).agg(acc).first()[0]))
+        subset = keyed.where(F.col("_u") < frac).drop("_u") if i < 10 else tr
+        counts = {r.label: r.n for r in subset.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+        n = sum(counts.values())
+        if n == 0 or len(counts) < 2:
+            return None
+        clf = MD.build_classifier(model_name, MD.DEFAULT_PARAMS[model_name], n, seed).fit(
+            MD.with_weights(subset, None, model_name))
+        acc = F.avg((F.col("prediction") == F.col("label")).cast("double"))
+        return frac, f, n, clf.transform(subset).agg(acc).first()[0], clf.transform(te).agg(acc).first()[0]
+
+    rows = [r for r in run_parallel(one, tasks) if r is not None]
     df = spark.createDataFrame(rows, "fraction double, fold int, n long, train_acc double, val_acc double")
     return df.groupBy("fraction").agg(
         F.round(F.avg("n")).cast("long").alias("train_size"), F.avg("train_acc").alias("train_mean"),

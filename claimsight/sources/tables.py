@@ -24,8 +24,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a claim table as a stream of arriving Parquet files (declared schema)."""
+    """Read a claim table as a stream of arriving Parquet files (declared schema).
+
+    The table may be one Parquet file or a folder of files.  The path is given
+    as a one-name glob (``<name>.parque[t]``), which the file stream source
+    accepts for both forms.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.parque[t]")
