@@ -395,6 +395,22 @@ def monthly_fraud_trend(ledger: DataFrame, scores: DataFrame, as_of: _dt.date |
             .orderBy(F.desc("claim_year"), F.desc("claim_month")))
 
 
+def centre_score_summary(ledger: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per service centre: valid claims, how many carry a current score, mean score and high-risk share.
+
+    Scores are first merged to one current score per claim, so re-scored claims
+    count once.  Unscored claims count as claims but not in the score figures.
+    """
+    current = current_claim_scores(scores).where(F.col("score").isNotNull())
+    joined = ledger.where(valid_rows()).select("claim_id", "service_center").join(current, "claim_id", "left")
+    g = joined.groupBy("service_center").agg(
+        F.count(F.lit(1)).alias("valid_claims"), F.count("score").alias("scored_claims"),
+        F.avg("score").alias("avg_score"), F.count_if(F.col("score") >= 0.7).alias("high_risk_claims"))
+    return g.select("service_center", "valid_claims", "scored_claims", round_half_up("avg_score", 3).alias("avg_score"),
+                    "high_risk_claims",
+                    ratio_half_up(F.col("high_risk_claims") * 100, F.col("scored_claims"), 2).alias("high_risk_pct"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) stating what each report returns.  Tests run
 # them over the same tables and compare.  ``half_up(n, d, k)`` below is spelled
@@ -613,3 +629,17 @@ WHERE l.claim_date IS NOT NULL AND l.claim_date >= DATE '2026-12-31' - INTERVAL
 GROUP BY 1, 2
 ORDER BY 1 DESC, 2 DESC
 """
+
+CENTRE_SCORE_SUMMARY_SQL = f"""
+WITH cur AS (SELECT claim_id, score FROM ({CURRENT_CLAIM_SCORES_SQL}) c WHERE score IS NOT NULL),
+j AS (SELECT l.service_center, cur.score FROM claim_ledger l LEFT JOIN cur ON l.claim_id = cur.claim_id
+      WHERE l.purchase_date IS NOT NULL AND l.claim_date IS NOT NULL AND l.claim_date >= l.purchase_date
+        AND l.claim_amount > 0)
+SELECT service_center, COUNT(*) AS valid_claims, COUNT(score) AS scored_claims,
+       sign(AVG(score)) * floor(abs(AVG(score)) * 1000.0 + 0.5) / 1000.0 AS avg_score,
+       COUNT(*) FILTER (WHERE score >= 0.7) AS high_risk_claims,
+       CASE WHEN COUNT(score) > 0 THEN
+         CAST((2 * CAST(COUNT(*) FILTER (WHERE score >= 0.7) AS HUGEINT) * 10000 + COUNT(score))
+              // (2 * COUNT(score)) AS DOUBLE) / 100 END AS high_risk_pct
+FROM j GROUP BY service_center
+"""

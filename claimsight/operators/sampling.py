@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.ranking import global_row_number
+from claimsight.session import checkpoint_dir
 
 DEFAULT_SEED = 42
 
@@ -106,6 +107,7 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
     neighbour_id, distance).
     """
     dims = list(coords)
+    checkpoint_dir(points.sparkSession)
     pts = points.select("id", *[F.col(c).cast("double").alias(c) for c in dims]).cache()
     stats = pts.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in dims],
                     *[F.max(c).alias(f"hi_{c}") for c in dims]).first()
@@ -156,10 +158,10 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
         decided = summary.select("pid", ok.alias("ok")).cache()
         done = best.join(decided.where("ok"), "pid", "left_semi").select(
             F.col("pid").alias("id"), F.col("rank").cast("int"), "neighbour_id", "distance")
-        results.append(done.cache())
-        results[-1].count()
+        # Reliable checkpoints cut the growing lineage of the rounds.
+        results.append(done.checkpoint(eager=True))
         certified = decided.where("ok").select(F.col("pid").alias("id"))
-        pending = pending.join(certified, "id", "left_anti").cache()
+        pending = pending.join(certified, "id", "left_anti").checkpoint(eager=True)
         if pending.count() == 0:
             break
         radius *= 2

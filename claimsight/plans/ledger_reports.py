@@ -80,6 +80,10 @@ def monthly_fraud_trend(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
     return L.monthly_fraud_trend(_ledger(spark, base_dir), _scores(spark, base_dir), as_of)
 
 
+def centre_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.centre_score_summary(_ledger(spark, base_dir), _scores(spark, base_dir))
+
+
 def ledger_report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole ledger report set and write each report as Parquet.

@@ -157,24 +157,33 @@ def resolve_grids(grids) -> dict:
     return grids
 
 
-def search(folds, name: str, grid: dict, seed: int = 42) -> list[dict]:
-    """Mean class-1 F1 over the folds for every setting of ``grid``, in grid order."""
-    results = []
-    for params in MD.grid_settings(grid):
+def search(folds, name: str, grid: dict, seed: int = 42, keep_best: bool = False):
+    """Mean class-1 F1 over the folds for every setting of ``grid``, in grid order.
+
+    With ``keep_best`` also returns the cached fold predictions of the best
+    setting, so callers can report its cross-validation scores without refitting.
+    """
+    results, kept = [], {}
+    for i, params in enumerate(MD.grid_settings(grid)):
         try:
-            preds = cross_validated_predictions(folds, name, params, seed).where(F.col("side") == "test")
-            f1 = M.classification_metrics(preds, ["fold"]).agg(F.avg("f1_class_1")).first()[0]
+            preds = cross_validated_predictions(folds, name, params, seed).cache()
+            f1 = M.classification_metrics(preds.where(F.col("side") == "test"), ["fold"]).agg(
+                F.avg("f1_class_1")).first()[0]
             results.append({"model_name": name, "params": MD.params_json(params), "cv_f1": float(f1 or 0.0)})
+            kept[i] = preds
         except Exception:  # a setting that cannot be fitted scores 0, as a failed search does
             results.append({"model_name": name, "params": MD.params_json(params), "cv_f1": 0.0})
     best = max(range(len(results)), key=lambda i: (results[i]["cv_f1"], -i))
     for i, r in enumerate(results):
         r["is_best"] = i == best
-    return results
+    for i, preds in kept.items():
+        if not (keep_best and i == best):
+            preds.unpersist()
+    return (results, kept.get(best)) if keep_best else results
 
 
 def train_fraud_models(spark: SparkSession, base_dir: str, models: Sequence[str] = tuple(MD.MODEL_NAMES),
-                       grids=None, tune: bool = False, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+                       grids=None, tune: bool = True, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """The whole training run; writes profile, splits, CV results, models, metadata and the evaluation report.
 
     Returns one row per model that trained: CV class-1 F1, validation weighted
@@ -194,12 +203,13 @@ def train_fraud_models(spark: SparkSession, base_dir: str, models: Sequence[str]
     cv_parts = []
     def cv_one(name):
         params = dict(MD.DEFAULT_PARAMS[name])
-        found = []
+        found, preds = [], None
         if tune:
-            found = search(folds, name, resolve_grids(grids)[name], seed)
+            found, preds = search(folds, name, resolve_grids(grids)[name], seed, keep_best=True)
             params = json.loads(next(r["params"] for r in found if r["is_best"]))
         try:
-            preds = cross_validated_predictions(folds, name, params, seed).cache()
+            if preds is None:
+                preds = cross_validated_predictions(folds, name, params, seed).cache()
             preds.count()
             return name, params, found, preds
         except Exception:  # a model that fails is left out, not fatal

@@ -20,6 +20,7 @@ CASES = [
     ("repeat_customer_patterns", R.repeat_customer_patterns, L.REPEAT_CUSTOMER_PATTERNS_SQL),
     ("repeat_customer_summary", R.repeat_customer_summary, L.REPEAT_CUSTOMER_SUMMARY_SQL),
     ("monthly_fraud_trend", R.monthly_fraud_trend, L.MONTHLY_FRAUD_TREND_SQL),
+    ("centre_score_summary", R.centre_score_summary, L.CENTRE_SCORE_SUMMARY_SQL),
 ]
 
 
