@@ -125,3 +125,15 @@ def ratio_half_up(num: str | Column, den: str | Column, digits: int) -> Column:
 def cents(amount: str | Column) -> Column:
     """A decimal(…,2) money value as an integral count of hundredths."""
     return (col_of(amount) * F.lit(100)).cast("decimal(38,0)")
+
+
+def mean_half_up(value: str | Column, digits: int) -> Column:
+    """Aggregate: mean of the non-NULL values rounded half up to ``digits`` decimals, exactly.
+
+    Values are summed as decimal(20,10) (a double becomes its shortest decimal
+    text), so a mean that falls exactly on a half rounds the same way whatever
+    the summation order.  NULL when there are no values.
+    """
+    v = col_of(value).cast("decimal(20,10)")
+    scale = F.lit(10 ** 10).cast("decimal(38,0)")
+    return ratio_half_up((F.sum(v) * scale).cast("decimal(38,0)"), F.count(v).cast("decimal(38,0)") * scale, digits)

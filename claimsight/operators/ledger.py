@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.columns import (
     cents,
+    mean_half_up,
     days_between,
     is_confirmed_fraud,
     ratio_half_up,
@@ -329,7 +330,7 @@ def investigation_summary(ledger: DataFrame, scores: DataFrame, k: int = 500) ->
         F.count(F.lit(1)).alias("recommended_investigations"),
         F.coalesce(F.sum("claim_amount"), F.lit(0).cast("decimal(22,2)")).cast("decimal(22,2)")
         .alias("estimated_savings_amount"),
-        round_half_up(F.avg("fraud_score"), 3).alias("avg_risk_score_top_k"),
+        mean_half_up("fraud_score", 3).alias("avg_risk_score_top_k"),
         F.count_if(F.col("risk_category") == "High Risk").alias("high_risk_in_top_k"),
     )
     return flagged.crossJoin(top)
@@ -391,7 +392,7 @@ def monthly_fraud_trend(ledger: DataFrame, scores: DataFrame, as_of: _dt.date |
             .agg(F.count(F.lit(1)).alias("total_claims"),
                  F.sum("claim_amount").cast("decimal(22,2)").alias("total_amount"),
                  F.count_if(s >= 0.7).alias("high_risk_claims"),
-                 round_half_up(F.avg(s), 3).alias("avg_fraud_score"))
+                 mean_half_up(s, 3).alias("avg_fraud_score"))
             .orderBy(F.desc("claim_year"), F.desc("claim_month")))
 
 
@@ -405,8 +406,8 @@ def centre_score_summary(ledger: DataFrame, scores: DataFrame) -> DataFrame:
     joined = ledger.where(valid_rows()).select("claim_id", "service_center").join(current, "claim_id", "left")
     g = joined.groupBy("service_center").agg(
         F.count(F.lit(1)).alias("valid_claims"), F.count("score").alias("scored_claims"),
-        F.avg("score").alias("avg_score"), F.count_if(F.col("score") >= 0.7).alias("high_risk_claims"))
-    return g.select("service_center", "valid_claims", "scored_claims", round_half_up("avg_score", 3).alias("avg_score"),
+        mean_half_up("score", 3).alias("avg_score"), F.count_if(F.col("score") >= 0.7).alias("high_risk_claims"))
+    return g.select("service_center", "valid_claims", "scored_claims", "avg_score",
                     "high_risk_claims",
                     ratio_half_up(F.col("high_risk_claims") * 100, F.col("scored_claims"), 2).alias("high_risk_pct"))
 
@@ -581,7 +582,7 @@ WITH r AS ({INVESTIGATION_RANK_SQL})
 SELECT (SELECT COUNT(*) FROM r) AS total_flagged_claims,
        COUNT(*) AS recommended_investigations,
        CAST(COALESCE(SUM(claim_amount), 0) AS DECIMAL(22,2)) AS estimated_savings_amount,
-       sign(AVG(fraud_score)) * floor(abs(AVG(fraud_score)) * 1000.0 + 0.5) / 1000.0 AS avg_risk_score_top_k,
+       CASE WHEN COUNT(fraud_score) > 0 THEN sign(CAST(SUM(CAST(fraud_score AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)) * CAST((2 * abs(CAST(SUM(CAST(fraud_score AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)) * 1000 + CAST(COUNT(CAST(fraud_score AS DECIMAL(20,10))) AS HUGEINT) * 10000000000) // (2 * CAST(COUNT(CAST(fraud_score AS DECIMAL(20,10))) AS HUGEINT) * 10000000000) AS DOUBLE) / 1000 END AS avg_risk_score_top_k,
        COUNT(*) FILTER (WHERE risk_category = 'High Risk') AS high_risk_in_top_k
 FROM r WHERE investigation_rank <= 500
 """
@@ -622,7 +623,7 @@ SELECT CAST(year(l.claim_date) AS INTEGER) AS claim_year, CAST(month(l.claim_dat
        COUNT(*) AS total_claims,
        CAST(SUM(l.claim_amount) AS DECIMAL(22,2)) AS total_amount,
        COUNT(*) FILTER (WHERE COALESCE(s.score, 0) >= 0.7) AS high_risk_claims,
-       sign(AVG(COALESCE(s.score, 0.0))) * floor(abs(AVG(COALESCE(s.score, 0.0))) * 1000.0 + 0.5) / 1000.0
+       CASE WHEN COUNT(COALESCE(s.score, 0.0)) > 0 THEN sign(CAST(SUM(CAST(COALESCE(s.score, 0.0) AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)) * CAST((2 * abs(CAST(SUM(CAST(COALESCE(s.score, 0.0) AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)) * 1000 + CAST(COUNT(CAST(COALESCE(s.score, 0.0) AS DECIMAL(20,10))) AS HUGEINT) * 10000000000) // (2 * CAST(COUNT(CAST(COALESCE(s.score, 0.0) AS DECIMAL(20,10))) AS HUGEINT) * 10000000000) AS DOUBLE) / 1000 END
          AS avg_fraud_score
 FROM claim_ledger l LEFT JOIN claim_scores s ON l.claim_id = s.claim_id
 WHERE l.claim_date IS NOT NULL AND l.claim_date >= DATE '2026-12-31' - INTERVAL 24 MONTH
@@ -636,7 +637,7 @@ j AS (SELECT l.service_center, cur.score FROM claim_ledger l LEFT JOIN cur ON l.
       WHERE l.purchase_date IS NOT NULL AND l.claim_date IS NOT NULL AND l.claim_date >= l.purchase_date
         AND l.claim_amount > 0)
 SELECT service_center, COUNT(*) AS valid_claims, COUNT(score) AS scored_claims,
-       sign(AVG(score)) * floor(abs(AVG(score)) * 1000.0 + 0.5) / 1000.0 AS avg_score,
+       CASE WHEN COUNT(score) > 0 THEN sign(CAST(SUM(CAST(score AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)) * CAST((2 * abs(CAST(SUM(CAST(score AS DECIMAL(20,10))) * 10000000000 AS HUGEINT)) * 1000 + CAST(COUNT(CAST(score AS DECIMAL(20,10))) AS HUGEINT) * 10000000000) // (2 * CAST(COUNT(CAST(score AS DECIMAL(20,10))) AS HUGEINT) * 10000000000) AS DOUBLE) / 1000 END AS avg_score,
        COUNT(*) FILTER (WHERE score >= 0.7) AS high_risk_claims,
        CASE WHEN COUNT(score) > 0 THEN
          CAST((2 * CAST(COUNT(*) FILTER (WHERE score >= 0.7) AS HUGEINT) * 10000 + COUNT(score))
