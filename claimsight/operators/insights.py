@@ -149,26 +149,30 @@ def kde_by_class(df: DataFrame, column: str = "Claim_Value", grid_points: int =
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson r for every ordered pair, over rows where both are present; NULL if undefined.
 
-    One aggregate computes the co-moments of all unordered pairs; the matrix is
-    mirrored afterwards.  ``try_divide`` keeps constant columns from failing.
+    Each row is unpivoted into one (pair, x, y) entry per unordered pair with
+    both values present, and co-moments are aggregated per pair (a small,
+    partially aggregated group-by); the matrix is mirrored afterwards.
+    ``try_divide`` keeps constant columns from failing.
     """
     cols = list(columns)
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [F.regr_count(a, b).alias(f"n_{i}_{j}"), F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"),
-                 F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"), F.regr_syy(a, b).alias(f"syy_{i}_{j}")]
-    wide = df.agg(*aggs)
-    entries = []
-    for i, j in pairs:
-        n, sxy, sxx, syy = (F.col(f"{p}_{i}_{j}") for p in ("n", "sxy", "sxx", "syy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.lit(1.0) if i == j else F.try_divide(sxy, F.sqrt(sxx * syy)))
-        entries.append(F.struct(F.lit(cols[i]).alias("column_a"), F.lit(cols[j]).alias("column_b"), r.alias("r")))
-        if i != j:
-            entries.append(F.struct(F.lit(cols[j]).alias("column_a"), F.lit(cols[i]).alias("column_b"), r.alias("r")))
-    return wide.select(F.inline(F.array(*entries)))
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(cols[i]).cast("double").alias("x"),
+                 F.col(cols[j]).cast("double").alias("y")) for i, j in pairs])).alias("_p")
+    long = df.select(entries).select("_p.*").where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = long.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.regr_sxy("x", "y").alias("sxy"),
+                                   F.regr_sxx("x", "y").alias("sxx"), F.regr_syy("x", "y").alias("syy"))
+    defined = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined, F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))))
+    names = F.array(*[F.lit(c) for c in cols])
+    found = g.select("a", "b", r.alias("r"))
+    mirrored = found.unionByName(found.where(F.col("a") != F.col("b"))
+                                 .select(F.col("b").alias("a"), F.col("a").alias("b"), "r"))
+    every = df.sparkSession.createDataFrame([(i, j) for i in range(len(cols)) for j in range(len(cols))], "a int, b int")
+    full = every.join(mirrored, ["a", "b"], "left")
+    return full.select(F.element_at(names, F.col("a") + 1).alias("column_a"),
+                       F.element_at(names, F.col("b") + 1).alias("column_b"), "r")
 
 
 def fraud_value_gap(df: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     return wide.select(F.inline(rows))
 
 
-def approx_column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01,
+def approx_column_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.02,
                           exact_below: int = 2000) -> DataFrame:
     """Column profile with HyperLogLog++ distinct counts, for very large tables.
 
