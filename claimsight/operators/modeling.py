@@ -39,9 +39,9 @@ ENCODED = [*CATEGORICAL_COLUMNS, *ISSUE_COLUMNS, *FE.DERIVED_CATEGORICAL]
 
 MODEL_NAMES = ["logistic_regression", "random_forest", "xgboost", "gradient_boosting"]
 
-# Hyperparameter grids of the reference configuration (C of logistic regression is
-# the inverse regularisation strength; None depth means unlimited).
-REFERENCE_GRIDS = {
+# Full hyperparameter grids per model (C of logistic regression is the inverse
+# regularisation strength; None depth means unlimited).
+FULL_GRIDS = {
     "logistic_regression": {"C": [0.01, 0.1, 1, 10, 100], "penalty": ["l1", "l2", "elasticnet"],
                             "solver": ["liblinear", "saga"]},
     "random_forest": {"n_estimators": [50, 100, 200, 300], "max_depth": [3, 5, 7, 10, None],
@@ -56,7 +56,7 @@ REFERENCE_GRIDS = {
                       "min_samples_split": [2, 4, 6, 8, 10], "criterion": ["gini", "entropy"]},
 }
 
-# Small grids inside the reference ranges, for routine runs.
+# Small grids inside the full grids' ranges, for routine runs.
 COMPACT_GRIDS = {
     "logistic_regression": {"C": [0.1, 1.0], "penalty": ["l2"]},
     "random_forest": {"n_estimators": [50], "max_depth": [5, 7], "min_samples_leaf": [2],
@@ -186,7 +186,7 @@ def fit_preprocessing(train: DataFrame) -> Preprocessing:
 
 
 def build_classifier(name: str, params: dict, n_train: int, seed: int = 42):
-    """A Spark ML classifier for a model name and a reference-style parameter setting."""
+    """A Spark ML classifier for a model name and a parameter setting in the grids' vocabulary."""
     p = {**DEFAULT_PARAMS.get(name, {}), **params}
     if name == "logistic_regression":
         mix = {"l1": 1.0, "l2": 0.0, "elasticnet": 0.5}[p.get("penalty", "l2")]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsight.operators import ledger as L
 from claimsight.sources.tables import read_table
 
-# Reports are tested against a fixed reference date, so that the monthly trend
+# Reports are tested against a fixed as-of date, so that the monthly trend
 # does not depend on the day it runs; pass ``as_of`` to report for today.
 DEFAULT_AS_OF = "2026-12-31"
 

@@ -152,8 +152,8 @@ def cv_scores(preds: DataFrame) -> DataFrame:
 def resolve_grids(grids) -> dict:
     if grids is None or grids == "compact":
         return MD.COMPACT_GRIDS
-    if grids == "reference":
-        return MD.REFERENCE_GRIDS
+    if grids == "full":
+        return MD.FULL_GRIDS
     return grids
 
 

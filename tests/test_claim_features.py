@@ -30,6 +30,7 @@ def test_feature_matches_sql(spark, sf_dir, odd_dir, name, job, sql):
 
 
 def test_known_values(spark):
+    # Values made up for the test.
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 4, 10])] + [(9, None)],
                                "claim_id long, Claim_Value double")
     med = C.fit_medians(df, ["Claim_Value"])
@@ -44,6 +45,7 @@ def test_known_values(spark):
 
 
 def test_clamp_keeps_nulls(spark):
+    # Claims made up for the test, outside both limits.
     df = spark.createDataFrame([(1, -100.0, -5), (2, 150000.0, 4200), (3, None, None)],
                                "claim_id long, Claim_Value double, Product_Age int")
     got = {r.claim_id: (r.Claim_Value, r.Product_Age) for r in C.clip_business_rules(df).collect()}

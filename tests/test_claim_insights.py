@@ -39,6 +39,7 @@ def test_insight_matches_sql(spark, sf_dir, odd_dir, name, job, sql):
 
 
 def test_quartiles_interpolate_like_pandas(spark):
+    # Values made up for the test.
     df = spark.createDataFrame([(float(v),) for v in (1, 2, 4, 10)] + [(None,)], "x double")
     from claimsight.functions.quantiles import exact_quantiles
     r = exact_quantiles(df, ["x"], [0.25, 0.5, 0.75]).first()
@@ -75,6 +76,7 @@ def test_approx_iqr_quartiles_within_rank_bound(spark, sf_dir):
 
 
 def test_rule_score_all_rules(spark):
+    # Claims made up for the test: one firing every rule, one with every operand missing.
     df = spark.createDataFrame([(1, 25000.0, 10, 15, "Business", "TV"), (2, None, None, None, None, None)],
                                "claim_id long, Claim_Value double, Product_Age int, Service_Centre int, "
                                "Consumer_profile string, Product_type string")
@@ -85,6 +87,7 @@ def test_rule_score_all_rules(spark):
 
 
 def test_histogram_constant_column_in_bin_one(spark):
+    # Claims made up for the test.
     df = spark.createDataFrame([(5.0, 1, 1.0, 0), (5.0, 2, 2.0, 1)], "Claim_Value double, Product_Age int, "
                                                                       "Call_details double, Fraud int")
     rows = I.histogram_by_class(df).where(F.col("column_name") == "Claim_Value").collect()

@@ -49,6 +49,7 @@ def test_global_rank_is_gap_free_under_many_ranges(spark, sf_dir):
 
 
 def test_label_normalisation_ignore_case(spark):
+    # Labels made up for the test.
     df = spark.createDataFrame([(1, "Yes"), (2, "yes"), (3, " YES "), (4, "No"), (5, None), (6, "true")],
                                "claim_id long, fraud_label string")
     strict = {r.claim_id: r.is_fraud for r in L.normalize_fraud_label(df).collect()}
@@ -59,6 +60,7 @@ def test_label_normalisation_ignore_case(spark):
 
 def test_service_center_risk_known_values(spark):
     import datetime as dt
+    # Claims made up for the test.
     rows = []
     # Ten valid claims for one centre by five customers: 2 claims per customer,
     # 3 early failures, amount 2000 each.

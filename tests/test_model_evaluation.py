@@ -29,6 +29,7 @@ def test_metric_matches_sql(spark, sf_dir, odd_dir, name, job, sql):
 
 @pytest.fixture()
 def tiny(spark):
+    # Predictions made up for the test.
     rows = [("m", "test", 0, 0, 0.1), ("m", "test", 0, 0, 0.4), ("m", "test", 1, 0, 0.35), ("m", "test", 1, 1, 0.8)]
     return spark.createDataFrame(rows, "model_name string, split string, label int, prediction int, "
                                        "probability double")

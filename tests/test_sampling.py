@@ -40,6 +40,7 @@ def test_minority_neighbours_exact(spark, data_root_dir, which):
 
 
 def test_knn_with_duplicates_and_outlier(spark):
+    # Points made up for the test: seven copies of one point, a far outlier and one near point.
     rows = [(i, 1.0, 1.0, 1.0) for i in range(1, 8)] + [(100, 50.0, 1.0, 1.0), (101, 2.0, 2.0, 2.0)]
     df = spark.createDataFrame(rows, "id long, a double, b double, c double")
     got = {}
@@ -76,6 +77,7 @@ def test_holdout_and_folds(spark, sf_dir):
 
 
 def test_class_weights(spark):
+    # Labels made up for the test.
     df = spark.createDataFrame([(0,)] * 6 + [(1,)] * 2 + [(None,)], "Fraud int")
     got = {r.Fraud: (r.rows, r.balanced_weight, r.positive_weight) for r in S.class_weights(df, 5.0).collect()}
     assert got == {0: (6, 8 / 12, 1.0), 1: (2, 2.0, 5.0)}

@@ -129,6 +129,7 @@ def test_encode_new_claims_matches_model(spark, sf_dir):
 
 
 def test_risk_level_bands(spark):
+    # Scores made up for the test, on and around the band edges.
     df = spark.createDataFrame([(1, 0.4999), (2, 0.5), (3, 0.6999), (4, 0.7), (5, None)], "claim_id long, score double")
     got = {r.claim_id: (r.risk_level, r.is_fraud, r.fraud_probability, r.confidence)
            for r in SC.risk_level_table(df).collect()}
