@@ -69,7 +69,7 @@ def _range_index(keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
 
 
 def global_row_number(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number",
-                      ranges: int | None = None, seed: int = 42) -> DataFrame:
+                      ranges: int | None = None, seed: int = 42, materialize: bool = False) -> DataFrame:
     """Number all rows 1, 2, 3, … in the order of ``keys`` without a single-task window.
 
     The boundaries of ``ranges`` equal-sized ranges come from a bounded sample
@@ -77,8 +77,16 @@ def global_row_number(df: DataFrame, keys: Sequence[SortKey], name: str = "row_n
     key, ranges are numbered in parallel, and per-range counts (one small row
     per range) give each range its offset.  Rows equal in every key get
     consecutive numbers in an unspecified order.
+
+    The input is read four times (count, sample, range sizes, numbering); with
+    ``materialize`` an expensive input (a join, an aggregate) is written once
+    as a reliable checkpoint to the session's checkpoint folder and read back.
     """
     spark = df.sparkSession
+    if materialize:
+        from claimsight.session import checkpoint_dir
+        checkpoint_dir(spark)
+        df = df.checkpoint(eager=True)
     key_names = [k for k, _ in keys]
     ascending = [a for _, a in keys]
     order = [F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys]

@@ -302,7 +302,8 @@ def investigation_rank(ledger: DataFrame, scores: DataFrame, ranges: int | None
     The rank is global and gap-free; it is computed range by range (see
     ``global_row_number``) rather than in one single-task window.
     """
-    ranked = global_row_number(_flagged_claims(ledger, scores), _RANK_KEYS, "investigation_rank", ranges)
+    ranked = global_row_number(_flagged_claims(ledger, scores), _RANK_KEYS, "investigation_rank", ranges,
+                               materialize=True)
     return ranked.select(*_RANK_COLUMNS, "investigation_rank")
 
 

@@ -38,7 +38,7 @@ def rank_within_class(claims: DataFrame, seed: int = DEFAULT_SEED, label: str |
     lab = label or "_all"
     if label is None:
         keyed = keyed.withColumn("_all", F.lit(0))
-    ranked = global_row_number(keyed, [(lab, True), ("_h", True), ("claim_id", True)], "_global")
+    ranked = global_row_number(keyed, [(lab, True), ("_h", True), ("claim_id", True)], "_global", materialize=True)
     sizes = ranked.groupBy(lab).agg(F.count(F.lit(1)).alias("_n"), F.min("_global").alias("_first"))
     out = ranked.join(F.broadcast(sizes), lab).withColumn("_rank", F.col("_global") - F.col("_first") + 1)
     return out.drop("_global", "_first", "_h", *(["_all"] if label is None else []))
