@@ -15,14 +15,14 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -138,7 +138,6 @@ def code_stages(labels: dict[str, list[str]]) -> list:
     prep = SQLTransformer(statement="SELECT * EXCEPT (" + ", ".join(f"`{c}`" for c in cols) + "), "
                           + ", ".join(f"COALESCE(CAST(`{c}` AS STRING), 'nan') AS `{c}`" for c in cols)
                           + " FROM __THIS__")
-    from pyspark.ml.feature import StringIndexerModel
     indexer = StringIndexerModel.from_arrays_of_labels(
         [labels[c] for c in cols], inputCols=cols, outputCols=[f"{c}__code" for c in cols], handleInvalid="keep")
     remap = SQLTransformer(statement="SELECT * EXCEPT (" + ", ".join(f"`{c}`, `{c}__code`" for c in cols) + "), "

@@ -142,7 +142,8 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
         cand = cand.select("pid", *[f"p_{c}" for c in dims], *[f"pg_{c}" for c in dims],
                            F.col("id").alias("neighbour_id"), dist.alias("distance"))
         w = Window.partitionBy("pid").orderBy("distance", "neighbour_id")
-        best = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
+        # Computed once per round: both the certification and the output read it.
+        best = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need).checkpoint(eager=True)
         # Distance from the point to the nearest face of the searched block.
         margins = []
         whole = F.lit(True)
@@ -158,8 +159,8 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
         decided = summary.select("pid", ok.alias("ok")).cache()
         done = best.join(decided.where("ok"), "pid", "left_semi").select(
             F.col("pid").alias("id"), F.col("rank").cast("int"), "neighbour_id", "distance")
-        # Reliable checkpoints cut the growing lineage of the rounds.
-        results.append(done.checkpoint(eager=True))
+        # Reliable checkpoints (best, pending) cut the growing lineage of the rounds.
+        results.append(done)
         certified = decided.where("ok").select(F.col("pid").alias("id"))
         pending = pending.join(certified, "id", "left_anti").checkpoint(eager=True)
         if pending.count() == 0:

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from claimsight.operators import cleaning as C
 from claimsight.operators import features as FE
