@@ -28,6 +28,19 @@ def claim_labels(df: DataFrame, label: str = "Fraud") -> DataFrame:
     return best.select("claim_id", F.col(f"_b.{label}").alias(label))
 
 
+def one_row_per_claim(df: DataFrame, labels: DataFrame, label: str = "Fraud") -> DataFrame:
+    """One row per labelled claim_id: its smallest row by value (a deterministic pick), with the claim's label.
+
+    A partial-then-final ``min`` over a struct, so a claim_id repeated many
+    times is reduced before the shuffle.
+    """
+    values = [c for c in df.columns if c not in ("claim_id", label)]
+    picked = df.groupBy("claim_id").agg(F.min(F.struct(*[F.col(c) for c in values])).alias("_r"))
+    rows = picked.select("claim_id", *[F.col(f"_r.{c}").alias(c) for c in values])
+    return rows.join(labels.select("claim_id", label, *[c for c in labels.columns if c not in ("claim_id", label)]),
+                     "claim_id")
+
+
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *cols)
 

@@ -91,10 +91,11 @@ def _write_json(spark: SparkSession, rows: DataFrame, path: str) -> None:
 
 
 def split_claims(spark: SparkSession, claims: DataFrame, out_dir: str | None, seed: int = 42) -> DataFrame:
-    """Claims joined to their split, reusing splits written under ``out_dir`` when present."""
+    """One row per labelled claim with its split (and the split's label), reusing splits written under
+    ``out_dir`` when present."""
     from claimsight.plans.sampling_jobs import load_or_create_splits
     splits = load_or_create_splits(spark, claims, f"{out_dir}/splits" if out_dir else None, seed)
-    return claims.join(splits.select("claim_id", "split"), "claim_id")
+    return S.one_row_per_claim(claims, splits.select("claim_id", "Fraud", "split")).select(*claims.columns, "split")
 
 
 def _predictions(model, vectors: DataFrame) -> DataFrame:
@@ -450,8 +451,8 @@ def train_weighted_boosting(spark: SparkSession, base_dir: str, grid: dict | Non
 def train_decision_tree(spark: SparkSession, base_dir: str, grid: dict | None = None, seed: int = 42) -> DataFrame:
     """A decision tree on the 70/30 holdout split, its depth, leaf size and impurity chosen on accuracy."""
     claims = read_table(spark, base_dir, "warranty_claims")
-    split = S.holdout_split(claims, seed).select("claim_id", "split")
-    data = claims.join(split, "claim_id").cache()
+    split = S.holdout_split(claims, seed).select("claim_id", "Fraud", "split")
+    data = S.one_row_per_claim(claims, split).select(*claims.columns, "split").cache()
     train = data.where(F.col("split") == "train").drop("split")
     test = data.where((F.col("split") == "test") & F.col("Fraud").isNotNull()).drop("split")
     grid = grid or MD.COMPACT_GRIDS["decision_tree"]

@@ -168,5 +168,6 @@ def _auc(rows):
                                        (training.train_decision_tree, 0.6)])
 def test_single_model_quality_floor(spark, sf_dir, job, floor):
     rows = job(spark, sf_dir).collect()
+    assert len(rows) == len({r.claim_id for r in rows})
     assert all(0 <= r.fraud_probability <= 1 and r.is_fraud == int(r.fraud_probability >= 0.5) for r in rows)
     assert _auc(rows) >= floor
