@@ -84,9 +84,8 @@ def global_row_number(df: DataFrame, keys: Sequence[SortKey], name: str = "row_n
     """
     spark = df.sparkSession
     if materialize:
-        from claimsight.session import checkpoint_dir
-        checkpoint_dir(spark)
-        df = df.checkpoint(eager=True)
+        from claimsight.session import materialize as cut_lineage
+        df = cut_lineage(df)
     key_names = [k for k, _ in keys]
     ascending = [a for _, a in keys]
     order = [F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.ranking import global_row_number
-from claimsight.session import checkpoint_dir
+from claimsight.session import materialize
 
 DEFAULT_SEED = 42
 
@@ -120,7 +120,6 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
     neighbour_id, distance).
     """
     dims = list(coords)
-    checkpoint_dir(points.sparkSession)
     pts = points.select("id", *[F.col(c).cast("double").alias(c) for c in dims]).cache()
     stats = pts.agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(f"lo_{c}") for c in dims],
                     *[F.max(c).alias(f"hi_{c}") for c in dims]).first()
@@ -156,7 +155,8 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
                            F.col("id").alias("neighbour_id"), dist.alias("distance"))
         w = Window.partitionBy("pid").orderBy("distance", "neighbour_id")
         # Computed once per round: both the certification and the output read it.
-        best = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need).checkpoint(eager=True)
+        best = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= need)
+        best = materialize(best)
         # Distance from the point to the nearest face of the searched block.
         margins = []
         whole = F.lit(True)
@@ -175,7 +175,7 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
         # Reliable checkpoints (best, pending) cut the growing lineage of the rounds.
         results.append(done)
         certified = decided.where("ok").select(F.col("pid").alias("id"))
-        pending = pending.join(certified, "id", "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(certified, "id", "left_anti"))
         if pending.count() == 0:
             break
         radius *= 2

@@ -39,3 +39,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df, eager: bool = True):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the session's checkpoint folder.
+
+    Without a configured checkpoint folder the rows are persisted (memory and
+    executor disk) instead, which keeps them computed once but keeps lineage.
+    """
+    from pyspark import StorageLevel
+    try:
+        checkpoint_dir(df.sparkSession)
+    except RuntimeError:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        if eager:
+            out.count()
+        return out
+    return df.checkpoint(eager=eager)
