@@ -163,7 +163,7 @@ def clean_claims(df: DataFrame) -> tuple[DataFrame, dict]:
     store for scoring.
     """
     deduped = drop_duplicate_claims(df)
-    state = fit_cleaning(df)
+    state = fit_cleaning(deduped, deduplicated=True)
     cleaned = apply_cleaning(deduped, state)
     return cleaned.select("claim_id", *VALUE_COLUMNS), state
 
