@@ -1,13 +1,18 @@
-"""Intermediate tables in the folder that every executor can reach."""
+"""What several corpus operators share: stored intermediate tables, words, and labelled samples."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from claimsight.session import checkpoint_dir
 
+#: A word: letters of any script.
+WORD = re.compile(r"[^\W\d_]+")
+
 
 def shared_path(spark, name: str) -> str:
     """A new path below the session's ``spark.checkpoint.dir``; every call gives another one."""
@@ -24,3 +29,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_path(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(documents: DataFrame, label: str, per_label: int, max_chars: int) -> DataFrame:
+    """At most ``per_label`` texts (text, label) of each label value, chosen by a hash of the document id.
+
+    Only texts of 1 to ``max_chars`` characters take part, so the sample of a table of any
+    size fits the driver.  The ranking sees ids alone and keeps the first ones of each
+    partition before it shuffles.
+    """
+    fits = documents.where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = fits.select("doc_id", label).withColumn("place", F.row_number().over(order)) \
+        .where(F.col("place") <= per_label).select("doc_id").distinct()
+    return fits.join(F.broadcast(chosen), "doc_id").select("text", label).orderBy(label, "text")
+
+
+def id_remainder(doc_id: Column, divisor: int) -> Column:
+    """CRC-32 of the id as text modulo a divisor: splits documents into fixed folds."""
+    return F.crc32(doc_id.cast("string")) % divisor
