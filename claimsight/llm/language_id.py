@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -131,37 +130,34 @@ def fit_tagger(texts: list[str], languages: list[str], rounds: int = 60, seed: i
     return LanguageTagger(names, features, weights, transitions)
 
 
-def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
-    """Each document's id and language: the one with the largest expected share of its words.
+def language_of(tagger: LanguageTagger):
+    """A column function: text -> struct (lang, score), the language with the largest expected share of the words.
 
-    Returns ``doc_id, lang_pred, score``; the score is that share.  Every word of the text
-    counts.  A text that is missing or has no letter gets ``und`` and score 0.  Rows are
-    judged one by one, so repeated rows get equal results.
+    The score is that share.  Every word of the text counts.  A text that is missing or
+    has no letter gets ``und`` and score 0.
     """
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for part in parts(batch):
-                shares = [own.mean(axis=0) if len(own) else None for own in tagger.label(part["words"].tolist())]
-                yield pd.DataFrame({
-                    "doc_id": part["doc_id"],
-                    "lang_pred": [UNDETERMINED if s is None else tagger.languages[int(s.argmax())] for s in shares],
-                    "score": [0.0 if s is None else float(min(s.max(), 1.0)) for s in shares]})
-
-    def parts(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        """Rows with their words, about WORDS_AT_ONCE at a time."""
-        ids, words, held = [], [], 0
-        for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-            ids.append(doc_id)
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        languages, scores = [], []
+        words, held = [], 0
+        for n, text in enumerate(texts, 1):
             words.append(words_of(text))
             held += len(words[-1])
-            if held >= WORDS_AT_ONCE:
-                yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "words": words})
-                ids, words, held = [], [], 0
-        if ids:
-            yield pd.DataFrame({"doc_id": pd.array(ids, "Int64"), "words": words})
+            if held >= WORDS_AT_ONCE or n == len(texts):
+                for own in tagger.label(words):
+                    share = own.mean(axis=0) if len(own) else None
+                    languages.append(UNDETERMINED if share is None else tagger.languages[int(share.argmax())])
+                    scores.append(0.0 if share is None else min(float(share.max()), 1.0))
+                words, held = [], 0
+        return pd.DataFrame({"lang": languages, "score": scores})
+
+    return F.pandas_udf(judged, "lang string, score double")
 
-    return documents.select("doc_id", "text").mapInPandas(judge, "doc_id long, lang_pred string, score double")
+
+def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:
+    """Each row's ``doc_id, lang_pred, score`` by ``language_of``; repeated rows get equal results."""
+    found = documents.select("doc_id", language_of(tagger)("text").alias("found"))
+    return found.select("doc_id", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
 def fit_from_table(documents: DataFrame, lang_col: str = "lang") -> LanguageTagger:

@@ -112,7 +112,7 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_LINE_CHARS, m
         runs.add(pairs.where(F.col("batch") == batch))
     repeated = stored(runs.repeated(min_documents).drop("documents"), "repeated-lines")
     dropped = (pairs.join(repeated, ["high", "low"]).where(F.col("doc_id") < F.col("last_doc"))
-               .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("high").alias("_high"), F.collect_list("low").alias("_low")))
+               .groupBy(F.col("doc_id").alias("changed_id")).agg(F.collect_list("high").alias("high"), F.collect_list("low").alias("low")))
 
     @F.pandas_udf("text string, dropped int")
     def remaining(texts: pd.Series, highs: pd.Series, lows: pd.Series) -> pd.DataFrame:
@@ -129,16 +129,18 @@ def drop_repeated_lines(documents: DataFrame, min_chars: int = MIN_LINE_CHARS, m
             counts.append(len(lines) - len(stay))
         return pd.DataFrame({"text": kept, "dropped": counts})
 
-    joined = documents.join(dropped, documents["doc_id"] == dropped["_id"], "left")
-    changed = F.col("_id").isNotNull()
+    # In a struct, the table's own columns can't clash with those that are joined to them.
+    rows = documents.select(F.struct("*").alias("row"))
+    rows = rows.join(dropped, F.col("row.doc_id") == F.col("changed_id"), "left")
+    changed = F.col("changed_id").isNotNull()
     # Texts that lose nothing do not leave the JVM.
-    out = joined.withColumn("_kept", remaining(F.when(changed, F.col("text")), "_high", "_low"))
-    total = F.when(F.col("text").isNull(), 1).otherwise(
-        F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)
-    return (out.withColumn("_lines", F.struct(total.cast("long").alias("total"),
-                                              F.col("_kept.dropped").cast("long").alias("dropped")))
-            .withColumn("text", F.when(changed, F.col("_kept.text")).otherwise(F.col("text")))
-            .select(*documents.columns, "_lines"))
+    out = rows.withColumn("kept", remaining(F.when(changed, F.col("row.text")), "high", "low"))
+    text = F.col("row.text")
+    total = F.when(text.isNull(), 1).otherwise(F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1)
+    text = F.when(changed, F.col("kept.text")).otherwise(text).alias("text")
+    return out.select(*[text if c == "text" else F.col("row")[c].alias(c) for c in documents.columns],
+                      F.struct(total.cast("long").alias("total"), F.col("kept.dropped").cast("long").alias("dropped"))
+                      .alias("_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
