@@ -152,7 +152,8 @@ def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY, recall
             links &= block[:, None] != block[None, :]
         return pd.DataFrame({"node": ids, "links": links.sum(axis=1), "least": spanning_links(ids, links)})
 
-    compared = stored(texts.join(dealt, F.col("doc_id") == F.col("node")).groupBy("root", "one", "two")
+    # Merged at every size: the candidates grow with the table, so no broadcast would last.
+    compared = stored(texts.join(dealt.hint("merge"), F.col("doc_id") == F.col("node")).groupBy("root", "one", "two")
                       .applyInPandas(compare, "node long, links long, least long"), "compared")
     classes = connected_components(compared.select(F.col("node").alias("a"), F.col("least").alias("b")))
     degrees = compared.groupBy("node").agg(F.sum("links").alias("links"))
