@@ -145,7 +145,7 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
                                    columns=["doc_id", "start", "windows", "shard", "bytes"])
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "start"], ignore_index=True)
+        rows = rows.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], ignore_index=True)
         found = repeated_windows(rows["bytes"].tolist(), length)
         return pd.DataFrame([(doc_id, start + a, start + b) for doc_id, start, own in zip(rows["doc_id"], rows["start"], found)
                              for a, b in runs(own, length)], columns=["doc_id", "start", "end"])

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import pytest
 
@@ -35,7 +36,7 @@ def test_same_bytes_as_all_strings(spark, request, folder):
 
 
 def test_odd_rows(spark):
-    passage = "".join(chr(97 + n * n % 23) for n in range(130))
+    passage = "".join(random.Random(4).choices("abcdefgh ", k=130))
     rows = [(1, None), (2, ""), (3, "short"), (4, "a" * 350), (5, "\0\1\2" * 60), (6, "\1\2\0" * 60), (7, passage),
             (8, f"é{passage[:110]}ü{passage[5:]}"), (9, "b" * 99), (10, "b" * 99), (11, "xyz" * 100_000 + passage)]
     df = documents(spark, rows, extra=["id", "start", "anchor"])
