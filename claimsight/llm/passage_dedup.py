@@ -21,7 +21,9 @@ ANCHOR_BYTES = 20
 #: Bytes of regions in one shard's suffix array.
 SHARD_BYTES = 1 << 20
 
-REGION = "doc_id long, anchor long, region long, region_check long, start long, windows int"
+REGION = "doc_id long, anchor long, region long, start long, windows int"
+#: Texts whose regions are handed on at once.
+TEXTS_AT_ONCE = 500
 
 
 def anchor_hashes(data: np.ndarray) -> np.ndarray:
@@ -110,27 +112,32 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                data = text.encode("utf-8", "replace")
-                first, windows, anchor = text_regions(data, length)
-                if len(first):
-                    keys = b"".join(xxhash.xxh3_128_digest(data[a:a + n + length - 1]) for a, n in zip(first.tolist(), windows.tolist()))
-                    pair = np.frombuffer(keys, dtype="<i8").reshape(-1, 2)
-                    yield pd.DataFrame({"doc_id": doc_id, "anchor": anchor, "region": pair[:, 0],
-                                        "region_check": pair[:, 1], "start": first, "windows": windows.astype("int32")})
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part, keys = batch.iloc[at:at + TEXTS_AT_ONCE], []
+                found = []
+                for text in part["text"]:
+                    data = text.encode("utf-8", "replace")
+                    found.append(text_regions(data, length))
+                    first, windows, _ = found[-1]
+                    keys += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(
+                        first.tolist(), (first + windows + length - 1).tolist())]
+                first, windows, anchor = (np.concatenate(own) for own in zip(*found))
+                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(own[0]) for own in found]),
+                                    "anchor": anchor, "region": np.array(keys, dtype=np.uint64).view(np.int64),
+                                    "start": first, "windows": windows.astype("int32")})
 
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     regions = stored(texts.mapInPandas(cut, REGION), "regions")
     anchors = regions.groupBy("anchor").agg(F.count("*").alias("held"), F.min("region").alias("least"),
                                             F.max("region").alias("most")).where("held > 1")
     regions = stored(regions.join(anchors.selectExpr("anchor", "least <> most AS varied"), "anchor"), "repeated-anchors")
-    key = ["region", "region_check"]
-    heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "anchor", "windows", "varied")).alias("head")),
+    key = ["anchor", "region"]  # two hashes of different bytes, 108 bits together
+    heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows", "varied")).alias("head")),
                    "first-regions")
     copies = regions.join(heads, key).where("doc_id <> head.doc_id OR start <> head.start") \
         .select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    varied = heads.select("head.*").where("varied")
+    varied = heads.select("anchor", "head.*").where("varied")
     size = varied.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     shards = math.ceil(size / shard_bytes) or 1
     wanted = varied.groupBy(F.col("doc_id").alias("id")).agg(
@@ -139,10 +146,12 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
 
     def show(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, text, *own in batch.itertuples(index=False):
-                data = text.encode("utf-8", "replace")
-                yield pd.DataFrame([(doc_id, a, n, s, data[a:a + n + length - 1]) for a, n, s in zip(*own)],
-                                   columns=["doc_id", "start", "windows", "shard", "bytes"])
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = []
+                for doc_id, text, *own in batch.iloc[at:at + TEXTS_AT_ONCE].itertuples(index=False):
+                    data = text.encode("utf-8", "replace")
+                    rows += [(doc_id, a, n, s, data[a:a + n + length - 1]) for a, n, s in zip(*own)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "windows", "shard", "bytes"])
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], ignore_index=True)
