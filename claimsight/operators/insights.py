@@ -35,7 +35,7 @@ def overview_kpis(df: DataFrame) -> DataFrame:
     return df.agg(
         F.count(F.lit(1)).alias("total_claims"),
         F.count_if(F.col("Fraud") == 1).alias("fraud_claims"),
-        (F.count_if(F.col("Fraud") == 1) * 100.0 / F.count(F.lit(1))).alias("fraud_rate_pct"),
+        F.try_divide(F.count_if(F.col("Fraud") == 1) * F.lit(100.0), F.count(F.lit(1))).alias("fraud_rate_pct"),
         F.avg("Claim_Value").alias("avg_claim_value"),
     )
 

@@ -199,7 +199,8 @@ def build_classifier(name: str, params: dict, n_train: int, seed: int = 42):
                                       seed=seed)
     if name == "gradient_boosting":
         return GBTClassifier(maxIter=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
-                             stepSize=float(p["learning_rate"]), subsamplingRate=float(p["subsample"]), seed=seed)
+                             stepSize=float(p["learning_rate"]), subsamplingRate=float(p["subsample"]),
+                             weightCol="weight", seed=seed)
     if name == "xgboost":
         return GBTClassifier(maxIter=int(p["n_estimators"]), maxDepth=int(p["max_depth"]),
                              stepSize=float(p["learning_rate"]), subsamplingRate=float(p["subsample"]),

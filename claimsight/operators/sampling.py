@@ -108,15 +108,16 @@ def _standardise(points: DataFrame, coords: Sequence[str]) -> DataFrame:
                                  for c in coords])
 
 
-def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max_rounds: int = 12) -> DataFrame:
+def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5) -> DataFrame:
     """Exact k nearest other points by Euclidean distance; ties broken by the smaller id.
 
     ``points`` has ``id`` and the coordinate columns (one row per id).  Space is
-    cut into cubes sized for about 2k points each.  In round r every unresolved
-    point is joined (an equi-join on cube id) with the points of the cubes
-    within r of its own; its k best candidates are final once the k-th is
-    strictly closer than any point outside the searched block can be.
-    Unresolved points retry with a doubled radius.  Returns (id, rank,
+    cut into cubes sized for about 2k points each.  Every unresolved point is
+    joined (an equi-join on cube id) with the points of its own cube and those
+    around it; its k best candidates are final once the k-th is strictly closer
+    than any point outside the searched block can be.  Unresolved points retry
+    with cubes of twice the side until none is left, so the number of cubes per
+    point stays the same however far away a point is.  Returns (id, rank,
     neighbour_id, distance).
     """
     dims = list(coords)
@@ -134,16 +135,15 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
     side = (volume * 2 * k / n) ** (1.0 / len(live))
     side = side if side > 0 else 1.0
     need = min(k, n - 1)
-    cell = [F.floor((F.col(c) - F.lit(stats[f"lo_{c}"])) / F.lit(side)).cast("long").alias(f"g_{c}") for c in dims]
-    gridded = pts.select("id", *dims, *cell).cache()
-    max_cells = [int(math.floor(spans[i] / side)) for i in range(len(dims))]
 
     results = []
-    pending = gridded
-    radius = 1
-    for _ in range(max_rounds):
-        offsets = F.sequence(F.lit(-radius), F.lit(radius))
-        probe = pending.select(F.col("id").alias("pid"), *[F.col(c).alias(f"p_{c}") for c in dims],
+    pending = pts
+    while True:
+        cell = [F.floor((F.col(c) - F.lit(stats[f"lo_{c}"])) / F.lit(side)).cast("long").alias(f"g_{c}") for c in dims]
+        gridded = pts.select("id", *dims, *cell)
+        max_cells = [int(math.floor(spans[i] / side)) for i in range(len(dims))]
+        offsets = F.sequence(F.lit(-1), F.lit(1))
+        probe = pending.select("id", *dims, *cell).select(F.col("id").alias("pid"), *[F.col(c).alias(f"p_{c}") for c in dims],
                                *[F.col(f"g_{c}").alias(f"pg_{c}") for c in dims])
         for c in dims:
             probe = probe.withColumn(f"o_{c}", F.explode(offsets)).withColumn(
@@ -161,10 +161,10 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
         margins = []
         whole = F.lit(True)
         for i, c in enumerate(dims):
-            lo_face = (F.col(f"pg_{c}") - radius) * side + stats[f"lo_{c}"]
-            hi_face = (F.col(f"pg_{c}") + radius + 1) * side + stats[f"lo_{c}"]
+            lo_face = (F.col(f"pg_{c}") - 1) * side + stats[f"lo_{c}"]
+            hi_face = (F.col(f"pg_{c}") + 2) * side + stats[f"lo_{c}"]
             margins += [F.col(f"p_{c}") - lo_face, hi_face - F.col(f"p_{c}")]
-            whole = whole & (F.col(f"pg_{c}") - radius <= 0) & (F.col(f"pg_{c}") + radius >= max_cells[i])
+            whole = whole & (F.col(f"pg_{c}") - 1 <= 0) & (F.col(f"pg_{c}") + 1 >= max_cells[i])
         summary = best.groupBy("pid", *[f"pg_{c}" for c in dims], *[f"p_{c}" for c in dims]).agg(
             F.count(F.lit(1)).alias("found"), F.max("distance").alias("kth"))
         ok = (F.col("found") >= need) & ((F.col("kth") < F.least(*margins)) | whole)
@@ -178,7 +178,7 @@ def nearest_neighbours(points: DataFrame, coords: Sequence[str], k: int = 5, max
         pending = materialize(pending.join(certified, "id", "left_anti"))
         if pending.count() == 0:
             break
-        radius *= 2
+        side *= 2
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -226,8 +226,10 @@ def smote_oversample(rows: DataFrame, feature_cols: Sequence[str], neighbour_coo
     n_min, n_maj = counts.get(1, 0), counts.get(0, 0)
     base = rows.withColumn("synthetic", F.lit(False))
     need = n_maj - n_min
-    if n_min < 2 or need <= 0:
+    if need <= 0:
         return base
+    if n_min < 2:
+        raise ValueError(f"balancing needs at least two rows with {label} = 1 and all coordinates; found {n_min}")
     minority = rows.where(F.col(label) == 1)
     pts = minority.select(F.col("claim_id").alias("id"), *neighbour_coords)
     nn = nearest_neighbours(_standardise(pts, neighbour_coords), neighbour_coords, k)

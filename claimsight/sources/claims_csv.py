@@ -1,9 +1,9 @@
 """Ingest of labelled claim extracts into a typed Parquet table.
 
-Extracts arrive as header CSV files whose unnamed leading column is the row
-index.  They are read with a declared schema (never inferred), NA tokens
-become NULL, the index becomes ``claim_id``, and a value that does not fit its
-type becomes NULL instead of failing the load.
+Extracts arrive as header CSV files, mostly with an unnamed leading column that
+holds the row index.  Columns are found by name, NA tokens become NULL, the index
+becomes ``claim_id``, and a value that does not fit its type becomes NULL instead
+of failing the load.
 """
 
 from __future__ import annotations
@@ -18,12 +18,6 @@ from claimsight.sources.schemas import WARRANTY_CLAIMS
 NA_TOKENS = ["", "NA", "NaN", "null"]
 
 
-def _raw_schema(index_name: str) -> T.StructType:
-    fields = [T.StructField(index_name, T.StringType())]
-    fields += [T.StructField(f.name, T.StringType()) for f in WARRANTY_CLAIMS.fields if f.name != "claim_id"]
-    return T.StructType(fields)
-
-
 def typed_claims(raw: DataFrame, index_name: str = "claim_id", na_tokens: list[str] | None = None) -> DataFrame:
     """Columns to the declared types: NA tokens to NULL, values that do not fit to NULL (``try_cast``)."""
     tokens = NA_TOKENS if na_tokens is None else na_tokens
@@ -38,18 +32,23 @@ def typed_claims(raw: DataFrame, index_name: str = "claim_id", na_tokens: list[s
     return raw.select(*out)
 
 
-def read_claims_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read header CSV extracts (file or folder) as typed claims.
+def read_claims_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read header CSV extracts (file or folder of files with one header) as typed claims.
 
-    The header's first name is empty (a saved row index); it is read as a text
-    column and becomes claim_id.  Values are read as text with the declared
-    column order, then converted, so the CSV reader never guesses types.
+    Columns are taken by the names in the header, in any order; a missing one is an
+    error.  All are read as text, then converted, so the CSV reader never guesses types.
+    ``claim_id`` is the unnamed leading column (a saved row index), else a column of that
+    name, else a number given to each row.  Set ``multi_line`` if quoted values hold line
+    breaks; each file is then read by one task.
     """
     raw = (spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", "\u0000")
            .option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
-           .option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true")
-           .schema(_raw_schema("_index")).csv(path))
-    return typed_claims(raw, "_index")
+           .option("ignoreTrailingWhiteSpace", "false").option("multiLine", str(multi_line).lower()).csv(path))
+    if "_c0" in raw.columns:
+        return typed_claims(raw, "_c0")
+    if "claim_id" not in raw.columns:
+        raw = raw.withColumn("claim_id", F.monotonically_increasing_id())
+    return typed_claims(raw)
 
 
 def write_claims_table(df: DataFrame, path: str) -> None:

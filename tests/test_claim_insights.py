@@ -94,3 +94,8 @@ def test_histogram_constant_column_in_bin_one(spark):
     assert {r.bin for r in rows} == {1}
     top = I.histogram_by_class(df).where(F.col("column_name") == "Product_Age").collect()
     assert {(r.bin, r.Fraud) for r in top} == {(1, 0), (20, 1)}
+
+
+def test_overview_of_an_empty_table(spark, sf_dir):
+    row = I.overview_kpis(spark.read.parquet(f"{sf_dir}/warranty_claims.parquet").limit(0)).first()
+    assert tuple(row) == (0, 0, None, None)

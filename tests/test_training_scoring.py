@@ -147,6 +147,16 @@ def test_csv_ingest_round_trip(spark, odd_dir, scratch_dir):
     assert collections.Counter(map(tuple, typed.collect())) == collections.Counter(map(tuple, table.collect()))
 
 
+def test_csv_columns_are_found_by_name(spark, sf_dir, scratch_dir):
+    table = read_table(spark, sf_dir, "warranty_claims").limit(50).cache()
+    table.select(*reversed(table.columns)).write.option("header", "true").csv(f"{scratch_dir}/reordered")
+    back = claims_csv.read_claims_csv(spark, f"{scratch_dir}/reordered")
+    trimmed = ["claim_id", "State", "Region", "Claim_Value", "Fraud"]
+    assert collections.Counter(tuple(r[c] for c in ("claim_id", "Claim_Value", "Fraud")) for r in back.collect()) \
+        == collections.Counter(tuple(r[c] for c in ("claim_id", "Claim_Value", "Fraud")) for r in table.collect())
+    assert back.select(*trimmed).where("State = 'North'").count() == 0
+
+
 def test_score_stream_equals_batch(spark, sf_dir, trained, scratch_dir):
     from claimsight.streaming import jobs as SJ
     batch = scoring_jobs.score_claims_batch(spark, sf_dir, out_dir=f"{scratch_dir}/batch")
