@@ -17,21 +17,18 @@ from claimsight.llm.packing import pack_documents
 from claimsight.llm.shared import stored
 from claimsight.llm.source_mixing import mix_sources
 
-#: Share of a document's words that its main language must have.
-LEAST_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents mostly in one of the languages that the table names; those without a letter go.
+    """Documents in the languages that the table names; those in no language, without a letter, go.
 
-    A missing ``lang`` is filled in.  If no document names a language, there is nothing to
+    A text that switches between languages stays.  A missing ``lang`` is filled in.  If no document names a language, there is nothing to
     judge by, and all stay.
     """
     tagger = fit_from_table(docs)
     if not tagger.languages:
         return docs
     judged = docs.select(F.struct("*").alias("row"), language_of(tagger)("text").alias("found"))
-    kept = judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= LEAST_SHARE))
+    kept = judged.where(F.col("found.lang") != UNDETERMINED)
     lang = F.coalesce("row.lang", "found.lang").alias("lang")
     return kept.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
