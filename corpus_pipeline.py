@@ -21,8 +21,8 @@ from claimsight.llm.source_mixing import mix_sources
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in the languages that the table names; those in no language, without a letter, go.
 
-    A text that switches between languages stays.  A missing ``lang`` is filled in.  If no document names a language, there is nothing to
-    judge by, and all stay.
+    A text that switches between languages stays.  A missing ``lang`` is filled in.  If no
+    document names a language, there is nothing to judge by, and all stay.
     """
     tagger = fit_from_table(docs)
     if not tagger.languages:
