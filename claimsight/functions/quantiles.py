@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsight.functions.ranking import join_null_safe
+from claimsight.functions.ranking import grouped_running_totals, join_null_safe
 
 
 def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",
@@ -25,15 +25,13 @@ def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_n
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                    group_cols: Sequence[str] = (), name_col: str = "column_name", buckets: int = 4096) -> DataFrame:
+                    group_cols: Sequence[str] = (), name_col: str = "column_name") -> DataFrame:
     """Interpolated quantiles ``q0, q1, …`` (one per prob) of each column, per group.
 
-    Exact and distributed: values are counted per distinct value, each
-    (group, column) is cut into ``buckets`` equal-width value ranges, running
-    counts come from per-range totals plus a window inside each range, and the
-    order statistics at positions floor(p (n-1)) and ceil(p (n-1)) are picked
-    by an equi-join on their positions' range.  Returns one row per (group,
-    column) with at least one non-NULL value.
+    Exact and distributed: values are counted per distinct value, running counts
+    over sorted ranges give the positions that each value covers, and the values at positions
+    floor(p (n-1)) and ceil(p (n-1)) are picked.  Groups are expected to be few: one row per (group, column) is
+    broadcast.  Returns one row per (group, column) with at least one non-NULL value.
     """
     keys = [*group_cols, name_col]
     kv = F.explode(F.array(*[F.struct(F.lit(c).alias(name_col), F.col(c).cast("double").alias("value"))
@@ -41,19 +39,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float
     lv = df.select(*group_cols, kv).select(*group_cols, f"_kv.{name_col}", "_kv.value")
     counted = (lv.where(F.col("value").isNotNull() & ~F.isnan("value"))
                .groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n")))
-    stats = counted.groupBy(*keys).agg(F.sum("_n").alias("_total"), F.min("value").alias("_lo"),
-                                       F.max("value").alias("_hi"))
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(buckets)
-    bucket = F.when(F.col("_hi") == F.col("_lo"), F.lit(0)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("_lo")) / width), F.lit(buckets - 1))).cast("int")
-    staged = join_null_safe(counted, stats, keys).withColumn("_b", bucket)
-    bucket_totals = staged.groupBy(*keys, "_b").agg(F.sum("_n").alias("_bn"))
-    w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.select(*keys, "_b", F.coalesce(F.sum("_bn").over(w_b), F.lit(0)).alias("_off"))
-    w_in = Window.partitionBy(*keys, "_b").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = join_null_safe(staged, offsets, [*keys, "_b"]).select(
-        *keys, "value", "_n", "_total",
-        (F.col("_off") + F.coalesce(F.sum("_n").over(w_in), F.lit(0))).alias("_before"))
+    running = grouped_running_totals(counted, keys, "value", ["_n"], descending=False)
+    totals = counted.groupBy(*keys).agg(F.sum("_n").alias("_total"))
+    ranked = join_null_safe(running, F.broadcast(totals), keys).withColumn("_before", F.col("cum__n") - F.col("_n"))
     # Each value covers 0-based positions [_before, _before + _n); keep the ones holding a wanted position.
     wanted = []
     for i, p in enumerate(probs):

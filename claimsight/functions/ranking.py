@@ -1,118 +1,52 @@
 """Distributed global ranking and running sums.
 
 A window with an ORDER BY and no PARTITION BY runs on a single task, which does
-not survive a large table.  These helpers split the sort order into ranges of
-about equal size, number rows inside each range in parallel, and add the size
-of all earlier ranges, which is a small table.
+not survive a large table.  Here Spark's range partitioning deals the rows to
+sorted ranges of about equal row count, each range is numbered in parallel, and
+the small table of range sizes says how many rows come before each range.
 """
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsight.session import materialize
+
 SortKey = tuple[str, bool]  # (column name, ascending)
 
-_SAMPLES_PER_RANGE = 64
-_ROWS_PER_RANGE = 2_000_000  # upper target for one range, so a range fits one task's memory
-
-
-def _compare(a, b, ascending: Sequence[bool]) -> int:
-    for x, y, asc in zip(a, b, ascending):
-        if x == y:
-            continue
-        if x is None:
-            less = True
-        elif y is None:
-            less = False
-        else:
-            less = x < y
-        if not asc:
-            less = not less
-        return -1 if less else 1
-    return 0
-
-
-def _before(keys: Sequence[SortKey], bound: Sequence) -> Column:
-    """True when a row sorts strictly before the boundary tuple ``bound``."""
-    expr = F.lit(False)
-    for (name, asc), value in reversed(list(zip(keys, bound))):
-        c = F.col(name)
-        v = F.lit(value)
-        if value is None:
-            strictly = F.lit(False) if asc else c.isNotNull()
-            equal = c.isNull()
-        else:
-            strictly = c.isNull() | (c < v) if asc else (c > v)
-            equal = c == v
-        expr = strictly | (equal & expr)
-    return expr
-
-
-def _range_index(keys: Sequence[SortKey], bounds: list[tuple]) -> Column:
-    """Index of the range holding a row: the number of boundaries at or before it.
-
-    Built as a balanced tree of comparisons, so each row takes about
-    log2(len(bounds)) comparisons, all inside generated code.
-    """
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(keys, bounds[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
+def in_sorted_ranges(df: DataFrame, keys: Sequence[SortKey], ranges: int | None = None) -> DataFrame:
+    """The rows with ``_range`` and ``_place``: which sorted range holds a row, and where in it (from 0).
 
-    return build(0, len(bounds))
+    NULL keys sort as the smallest values.  The ranges are cut by row count, so crowded
+    values spread over many of them.  Without ``ranges``, Spark takes its number of shuffle partitions and
+    joins small ones.  The rows are written as a reliable checkpoint, because a second
+    computation could cut the ranges elsewhere.
+    """
+    order = [F.col(k).asc_nulls_first() if ascending else F.col(k).desc_nulls_last() for k, ascending in keys]
+    dealt = df.repartitionByRange(*([ranges] if ranges else []), *order).sortWithinPartitions(*order)
+    # The upper bits of this id are the partition's number, the lower 33 the row's place in it.
+    placed = materialize(dealt.withColumn("_id", F.monotonically_increasing_id()))
+    return placed.withColumn("_range", F.shiftright("_id", 33)) \
+        .withColumn("_place", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))).drop("_id")
 
 
 def global_row_number(df: DataFrame, keys: Sequence[SortKey], name: str = "row_number",
-                      ranges: int | None = None, seed: int = 42, materialize: bool = False) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """Number all rows 1, 2, 3, … in the order of ``keys`` without a single-task window.
 
-    The boundaries of ``ranges`` equal-sized ranges come from a bounded sample
-    (as a range partitioner does), a row's range is a pure function of its sort
-    key, ranges are numbered in parallel, and per-range counts (one small row
-    per range) give each range its offset.  Rows equal in every key get
-    consecutive numbers in an unspecified order.
-
-    The input is read four times (count, sample, range sizes, numbering); with
-    ``materialize`` an expensive input (a join, an aggregate) is written once
-    as a reliable checkpoint to the session's checkpoint folder and read back.
+    Rows equal in every key get consecutive numbers in an unspecified order.
     """
-    spark = df.sparkSession
-    if materialize:
-        from claimsight.session import materialize as cut_lineage
-        df = cut_lineage(df)
-    key_names = [k for k, _ in keys]
-    ascending = [a for _, a in keys]
-    order = [F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last() for k, a in keys]
-
-    total = df.count()
-    if ranges is None:
-        ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // _ROWS_PER_RANGE))
-    bounds: list[tuple] = []
-    if total > 0 and ranges > 1:
-        fraction = min(1.0, ranges * _SAMPLES_PER_RANGE / total)
-        sample = [tuple(r) for r in df.select(*key_names).sample(False, fraction, seed).collect()]
-        sample.sort(key=functools.cmp_to_key(lambda a, b: _compare(a, b, ascending)))
-        step = len(sample) / ranges
-        for i in range(1, ranges):
-            candidate = sample[min(len(sample) - 1, int(i * step))] if sample else None
-            if candidate is not None and (not bounds or _compare(bounds[-1], candidate, ascending) < 0):
-                bounds.append(candidate)
-
-    with_range = df.withColumn("_range", _range_index(keys, bounds))
-    counts = {r["_range"]: r["n"] for r in with_range.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    offsets, running = [], 0
-    for i in range(len(bounds) + 1):
-        offsets.append(running)
-        running += counts.get(i, 0)
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_range") + 1)
-    w = Window.partitionBy("_range").orderBy(*order)
-    return with_range.withColumn(name, offset + F.row_number().over(w)).drop("_range")
+    placed = in_sorted_ranges(df, keys, ranges)
+    # One row per range reaches this window.
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(offsets), "_range") \
+        .select(*df.columns, (F.col("_before") + F.col("_place") + 1).alias(name))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -126,38 +60,30 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def grouped_running_totals(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
-                           descending: bool = True, buckets: int = 1024, lo: float = 0.0,
-                           hi: float = 1.0, with_next: bool = False) -> DataFrame:
+                           descending: bool = True, ranges: int | None = None, with_next: bool = False) -> DataFrame:
     """Running sums of ``value_cols`` within each group, ordered by ``order_col``.
 
-    Rows must already be one per (group, order value).  Meant for scores in
-    [lo, hi]: the order value is cut into ``buckets`` fixed ranges, the running
-    sum inside a (group, range) runs as its own window partition, and the small
-    table of range totals (at most groups x buckets rows) supplies each range's
-    offset.  Adds ``cum_<v>`` (inclusive) for each value column; with
+    Rows must already be one per (group, order value).  All groups together are cut
+    into sorted ranges of about equal row count, so neither a large group nor crowded
+    values fill one task.  The part of a group in one range is a window partition of its
+    own, and the totals of these parts (at most one row per group and one per range)
+    supply the offsets.  Adds ``cum_<v>`` (inclusive) for each value column; with
     ``with_next`` also ``next_<v>`` (the values of the following row in the
     order, across ranges) and ``has_next``.
     """
-    width = (hi - lo) / buckets
-    x = F.col(order_col)
-    b = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    if descending:
-        b = F.lit(buckets - 1) - b
-    staged = df.withColumn("_bucket", b)
-    first_key = x if descending else -x
-    totals = staged.groupBy(*group_cols, "_bucket").agg(
+    staged = in_sorted_ranges(df, [*[(c, True) for c in group_cols], (order_col, not descending)], ranges)
+    totals = staged.groupBy(*group_cols, "_range").agg(
         *[F.sum(v).alias(f"_t_{v}") for v in value_cols],
-        F.max(F.struct(first_key.alias("_k"), *[F.col(v) for v in value_cols])).alias("_first"))
-    w_tot = Window.partitionBy(*group_cols).orderBy("_bucket")
+        F.min(F.struct("_place", *value_cols)).alias("_first"))
+    w_tot = Window.partitionBy(*group_cols).orderBy("_range")
     w_prev = w_tot.rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *group_cols, "_bucket",
+        *group_cols, "_range",
         *[F.coalesce(F.sum(f"_t_{v}").over(w_prev), F.lit(0)).alias(f"_o_{v}") for v in value_cols],
         F.lead("_first").over(w_tot).alias("_next_first"))
-    ordered = x.desc() if descending else x.asc()
-    w_order = Window.partitionBy(*group_cols, "_bucket").orderBy(ordered)
+    w_order = Window.partitionBy(*group_cols, "_range").orderBy("_place")
     w_in = w_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    joined = join_null_safe(staged, offsets, [*group_cols, "_bucket"])
+    joined = join_null_safe(staged, offsets, [*group_cols, "_range"])
     out = [*[F.col(c) for c in df.columns],
            *[(F.col(f"_o_{v}") + F.sum(v).over(w_in)).alias(f"cum_{v}") for v in value_cols]]
     if with_next:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsight.functions.ranking import grouped_running_totals, join_null_safe
@@ -121,19 +121,28 @@ def roc_auc(preds: DataFrame, group_cols: Sequence[str] = GROUP) -> DataFrame:
                     (F.col("_s") / (F.col("P") * F.col("N"))).alias("roc_auc")))
 
 
-def approx_roc_auc(preds: DataFrame, group_cols: Sequence[str] = GROUP, bins: int = 1 << 16) -> DataFrame:
-    """ROC AUC from a fixed histogram of probabilities in [0, 1] (ties within a bin counted half).
+def approx_roc_auc(preds: DataFrame, group_cols: Sequence[str] = GROUP, bins: int = 1024) -> DataFrame:
+    """ROC AUC from a histogram of probabilities (ties within a bin counted half).
 
-    One grouped aggregate of at most ``bins`` rows per group; the error is at
-    most half the share of (positive, negative) pairs that share a bin.
+    The bins are cut at approximate quantiles of each group, so they hold about equal numbers of
+    rows however crowded the probabilities are, and each cut is a bin of its own, so a common
+    value shares none.  The error is at most half the share of (positive, negative) pairs that
+    share a bin, about 1 / ``bins``.  ``bins`` is a power of two.
     """
-    b = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
-    h = (preds.where(F.col("probability").isNotNull())
-         .groupBy(*group_cols, b.alias("bin"))
-         .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
-    cum = grouped_running_totals(h.withColumn("bin_mid", (F.col("bin") + 0.5) / bins), group_cols, "bin_mid",
-                                 ["pos", "neg"])
-    auc = cum.groupBy(*group_cols).agg(
+    scored = preds.where(F.col("probability").isNotNull())
+    cuts = scored.groupBy(*group_cols).agg(F.percentile_approx(
+        "probability", [i / bins for i in range(1, bins)], 20 * bins).alias("_cuts"))
+    steps = F.array(*[F.lit(bins >> i) for i in range(1, bins.bit_length())])
+    # Binary search: how many cuts lie below the probability.
+    below = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(
+        F.get("_cuts", at + step - 1) < F.col("probability"), step).otherwise(0))
+    placed = join_null_safe(scored, F.broadcast(cuts), list(group_cols)).withColumn("_below", below)
+    on_cut = F.coalesce(F.get("_cuts", F.col("_below")) == F.col("probability"), F.lit(False))
+    h = placed.groupBy(*group_cols, (2 * F.col("_below") + F.when(on_cut, 1).otherwise(0)).alias("bin")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
+    # At most 2 x bins rows of a group reach this window.
+    above = Window.partitionBy(*group_cols).orderBy(F.desc("bin"))
+    auc = h.withColumn("cum_pos", F.sum("pos").over(above)).groupBy(*group_cols).agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
         F.sum(F.col("neg").cast("double") * (F.col("cum_pos") - F.col("pos") / 2.0)).alias("_s"))
     return (auc.where((F.col("P") > 0) & (F.col("N") > 0))

@@ -56,10 +56,20 @@ def test_approx_auc_close_to_exact(spark, sf_dir):
 def test_running_totals_cross_many_ranges(spark, tiny):
     from claimsight.functions.ranking import grouped_running_totals
     pts = tiny.groupBy("model_name", "probability").agg(F.count("*").alias("c"))
-    few = grouped_running_totals(pts, ["model_name"], "probability", ["c"], buckets=2, with_next=True)
-    many = grouped_running_totals(pts, ["model_name"], "probability", ["c"], buckets=1000, with_next=True)
+    few = grouped_running_totals(pts, ["model_name"], "probability", ["c"], ranges=2, with_next=True)
+    many = grouped_running_totals(pts, ["model_name"], "probability", ["c"], ranges=100, with_next=True)
     key = lambda r: r.probability
     a = sorted(few.collect(), key=key)
     b = sorted(many.collect(), key=key)
     assert [(r.cum_c, r.has_next) for r in a] == [(r.cum_c, r.has_next) for r in b] == \
         [(4, False), (3, True), (2, True), (1, True)]
+
+
+def test_approximate_auc_of_crowded_scores(spark):
+    from claimsight.operators.metrics import approx_roc_auc
+    # Scores made up for the test: all within a millionth of 0, or nearly all equal.
+    crowded = [("crowded", "test", int(i >= 4500), i * 1e-10) for i in range(5000)]
+    tied = [("tied", "test", int(i < 50), 0.5 - 1e-9 * (i < 50)) for i in range(5000)]
+    df = spark.createDataFrame(crowded + tied, "model_name string, split string, label int, probability double")
+    got = {r.model_name: r.approx_roc_auc for r in approx_roc_auc(df).collect()}
+    assert abs(got["crowded"] - 1) <= 0.005 and abs(got["tied"]) <= 0.005

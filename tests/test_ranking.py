@@ -1,11 +1,10 @@
 """Randomised checks of the distributed ordering helpers against plain Python."""
 
-import functools
 import random
 
 import pytest
 
-from claimsight.functions.ranking import _compare, global_row_number, grouped_running_totals
+from claimsight.functions.ranking import global_row_number, grouped_running_totals
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
@@ -18,7 +17,7 @@ def test_global_row_number_orders_all_rows(spark, seed):
     got = global_row_number(df, keys, "rn", ranges=7).collect()
     assert sorted(r.rn for r in got) == list(range(1, len(rows) + 1))
     ordered = [tuple(r[:3]) for r in sorted(got, key=lambda r: r.rn)]
-    expected = sorted(rows, key=functools.cmp_to_key(lambda x, y: _compare(x, y, [False, True, True])))
+    expected = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1], r[2]))
     assert ordered == expected
 
 
@@ -30,7 +29,7 @@ def test_grouped_running_totals_match_cumulative_sums(spark, seed):
     rows = [(g, s, rnd.randint(0, 5)) for g, s in sorted(pts)]
     df = spark.createDataFrame(rows, "g int, s double, v int")
     got = {(r.g, r.s): (r.cum_v, r.has_next, r.next_v)
-           for r in grouped_running_totals(df, ["g"], "s", ["v"], buckets=16, with_next=True).collect()}
+           for r in grouped_running_totals(df, ["g"], "s", ["v"], ranges=16, with_next=True).collect()}
     for g in {g for g, _, _ in rows}:
         mine = sorted([(s, v) for gg, s, v in rows if gg == g], reverse=True)
         total = 0
