@@ -128,16 +128,16 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
 
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
     regions = stored(texts.mapInPandas(cut, REGION), "regions")
-    anchors = regions.groupBy("anchor").agg(F.count("*").alias("held"), F.min("region").alias("least"),
-                                            F.max("region").alias("most")).where("held > 1")
-    regions = stored(regions.join(anchors.selectExpr("anchor", "least <> most AS varied"), "anchor"), "repeated-anchors")
+    # Most anchors occur once; this count shuffles no more than the anchors themselves.
+    held = regions.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
+    regions = stored(regions.join(held, "anchor"), "repeated-anchors")
     key = ["anchor", "region"]  # two hashes of different bytes, 108 bits together
-    heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows", "varied")).alias("head")),
-                   "first-regions")
+    heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows")).alias("head")), "first-regions")
     copies = regions.join(heads, key).where("doc_id <> head.doc_id OR start <> head.start") \
         .select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    varied = heads.select("anchor", "head.*").where("varied")
+    several = heads.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
+    varied = stored(heads.select("anchor", "head.*").join(several, "anchor"), "varied-regions")
     size = varied.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     shards = math.ceil(size / shard_bytes) or 1
     wanted = varied.groupBy(F.col("doc_id").alias("id")).agg(
