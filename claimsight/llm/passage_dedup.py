@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsight.llm.shared import stored
+from claimsight.llm.shared import stored, stored_for_now
 from claimsight.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 #: Bytes that must repeat for a passage to count.
@@ -127,10 +127,10 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
                                     "start": first, "windows": windows.astype("int32")})
 
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    regions = stored(texts.mapInPandas(cut, REGION), "regions")
-    # Most anchors occur once; this count shuffles no more than the anchors themselves.
-    held = regions.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
-    regions = stored(regions.join(held, "anchor"), "repeated-anchors")
+    with stored_for_now(texts.mapInPandas(cut, REGION), "regions") as every:
+        # Most anchors occur once; this count shuffles no more than the anchors themselves.
+        held = every.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
+        regions = stored(every.join(held, "anchor"), "repeated-anchors")
     key = ["anchor", "region"]  # two hashes of different bytes, 108 bits together
     heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows")).alias("head")), "first-regions")
     copies = regions.join(heads, key).where("doc_id <> head.doc_id OR start <> head.start") \
