@@ -43,9 +43,12 @@ def best_path(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     came = np.zeros(scores.shape, dtype=np.int8)
     best = scores[0]
     for t in range(1, steps):
-        reach = best[:, :, None] + transitions
-        came[t] = reach.argmax(axis=1)
-        best = reach.max(axis=1) + scores[t]
+        top = best[:, :1] + transitions[0]
+        for label in range(1, len(transitions)):
+            reach = best[:, label:label + 1] + transitions[label]
+            np.copyto(came[t], label, where=reach > top)
+            np.maximum(top, reach, out=top)
+        best = top + scores[t]
     path = np.empty((steps, n), dtype=np.int8)
     path[-1] = best.argmax(axis=1)
     for t in range(steps - 1, 0, -1):

@@ -33,8 +33,10 @@ WINDOWS_PER_KIND = 220
 HIDDEN = 16
 #: Characters that the tagger tells apart; all others count as one letter.
 CODES = {chr(c): i for i, c in enumerate(range(32, 127), 2)}
-#: What personal data of every kind has; windows without it need no reading.
-SIGN = re.compile(r"[0-9@]")
+#: What the patterns' matches have, and what an address has in its place when it is spelled out.
+SIGN, SPELLED_SIGN = re.compile(r"[0-9@]"), re.compile(r"\bat\b")
+#: What every plausible span has; windows far from it need no reading.
+ANY_SIGN = re.compile(f"{SIGN.pattern}|{SPELLED_SIGN.pattern}")
 
 
 def passes_luhn(digits: str) -> bool:
@@ -68,7 +70,9 @@ def plausible(kind: str, found: str) -> bool:
     """Whether a span that the tagger adds has the digits of its kind."""
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "email":
-        return bool(re.search(r"\w\W{0,3}(@|\bat\b)\W{0,3}\w.*\W\w", found))
+        # Words such as "at at at" are no address: a spelled-out one has a single sign.
+        return bool(re.search(r"\w\W{0,3}(@|\bat\b)\W{0,3}\w.*\W\w", found)) \
+            and ("@" in found or len(SPELLED_SIGN.findall(found)) == 1)
     if kind == "ip":
         parts = re.findall(r"[0-9]+", found)
         return len(parts) == 4 and all(len(p) < 4 and int(p) <= 255 for p in parts)
@@ -102,8 +106,8 @@ class CharTagger:
     @staticmethod
     def _run(codes: np.ndarray, table: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, list]:
         """Hidden states (step, window, unit), and what the backward pass needs."""
-        h = c = np.zeros((codes.shape[1], HIDDEN))
-        states, trace = np.empty((*codes.shape, HIDDEN)), []
+        h = c = np.zeros((codes.shape[1], HIDDEN), dtype=table.dtype)
+        states, trace = np.empty((*codes.shape, HIDDEN), dtype=table.dtype), []
         for t, row in enumerate(codes):
             z = table[row] + h @ recurrent
             gates = 1 / (1 + np.exp(-z[:, :3 * HIDDEN]))
@@ -172,7 +176,7 @@ class CharTagger:
         windows, places = [], []
         for n, text in enumerate(texts):
             seen = -1
-            for m in SIGN.finditer(text):
+            for m in ANY_SIGN.finditer(text):
                 # Both windows over the character, and those over its neighbours in the span.
                 for w in range(max(seen + 1, (m.start() - WINDOW) // STEP), (m.start() + STEP) // STEP + 1):
                     if 0 <= w * STEP < max(1, len(text)):
@@ -183,12 +187,14 @@ class CharTagger:
         if not windows:
             return found
         tags: list[np.ndarray] = []
+        reader = CharTagger()
+        reader.parameters = [p.astype(np.float32) for p in self.parameters]  # reads twice as fast as doubles
         for at in range(0, len(windows), 512):
             part = windows[at:at + 512]
             codes = np.zeros((WINDOW, len(part)), dtype=np.int64)
             for i, own in enumerate(part):
                 codes[:len(own), i] = own
-            tags += list(best_path(self.scores(codes)[0], self.parameters[6]).T)
+            tags += list(best_path(reader.scores(codes)[0], reader.parameters[6]).T)
         edge = (WINDOW - STEP) // 2
         merged: dict[int, dict[int, int]] = {}
         starts = set(places)
@@ -214,7 +220,8 @@ class CharTagger:
 
 #: Forms of personal data that the patterns do not describe, as rewrites of those that they do.
 VARIANTS = {
-    "email": [lambda s: s.replace("@", " at "), lambda s: s.replace("@", " (at) ")],
+    "email": [lambda s: s.replace("@", " at "), lambda s: s.replace("@", " (at) "),
+              lambda s: re.sub("[0-9]", "", s).replace("@", " at "), lambda s: re.sub("[0-9]", "", s).replace("@", " (at) ")],
     "ip": [lambda s: s.replace(".", " . ")],
     "card": [lambda s: ".".join(re.findall("....?", re.sub("[^0-9]", "", s))), lambda s: s.replace(" ", "/")],
     "phone": [lambda s: re.sub(r"^\+[0-9]+\s*", "", s), lambda s: "00" + s[1:]],
@@ -227,7 +234,7 @@ def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.n
     A third of the spans is rewritten to a form that the patterns miss.
     """
     rng = np.random.default_rng(seed)
-    held: dict[str, list[tuple[str, list[Span]]]] = {kind: [] for kind in (*KINDS, "none")}
+    held: dict[str, list[tuple[str, list[Span]]]] = {kind: [] for kind in (*KINDS, "none", "none spelled")}
     for text in texts:
         spans = base_spans(text)
         for kind, start, end in spans:
@@ -241,12 +248,13 @@ def training_windows(texts: list[str], seed: int = 11) -> tuple[np.ndarray, np.n
                 if len(base_spans(window)) <= 1:
                     held[kind].append((window, [(kind, len(left), len(left) + len(shown))]))
         taken = {i for _, start, end in spans for i in range(start - WINDOW, end + 1)}
-        free = [m.start() for m in SIGN.finditer(text) if m.start() not in taken][:3] or [0] * (0 not in taken)
-        for at in free:
-            if len(held["none"]) < 2 * WINDOWS_PER_KIND:
-                start = max(0, at - int(rng.integers(0, WINDOW)))
-                if not taken & set(range(start, start + WINDOW)):
-                    held["none"].append((text[start:start + WINDOW], []))
+        for name, sign in (("none", SIGN), ("none spelled", SPELLED_SIGN)):
+            free = [m.start() for m in sign.finditer(text) if m.start() not in taken][:3] or [0] * (0 not in taken)
+            for at in free:
+                if len(held[name]) < 2 * WINDOWS_PER_KIND:
+                    start = max(0, at - int(rng.integers(0, WINDOW)))
+                    if not taken & set(range(start, start + WINDOW)):
+                        held[name].append((text[start:start + WINDOW], []))
     windows = [w for own in held.values() for w in own]
     codes, tags = np.zeros((WINDOW, len(windows)), dtype=np.int64), np.zeros((WINDOW, len(windows)), dtype=np.int64)
     for i, (window, spans) in enumerate(windows):

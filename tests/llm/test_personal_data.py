@@ -56,6 +56,17 @@ def test_tagger_finds_spans_across_windows(tagger):
         assert ("phone", start, start + 17) in tagger.spans([text])[0]
 
 
+def test_spelled_out_addresses_need_no_digit_nearby(spark, tagger):
+    filler = "some words about nothing of note " * 5
+    rows = [(n, f"{filler}then write to {address} or not at all. {filler}")
+            for n, address in enumerate(["u.@mail.example.com".replace("@", sign) for sign in (" at ", " (at) ")])]
+    for r in personal_data.find_personal_data(documents(spark, rows), tagger).collect():
+        start = len(filler) + len("then write to ")
+        assert r.spans == f"email:{start}:{rows[r.doc_id][1].index(' or not')}"
+    words = [(1, "at " * 200), (2, filler + "not at all. " + filler)]
+    assert [r.spans for r in personal_data.find_personal_data(documents(spark, words), tagger).collect()] == ["", ""]
+
+
 def test_base_spans_stay_and_added_ones_do_not_overlap(spark, tagger):
     long = "words " * 30_000 + "a@b.example"
     rows = [(1, None), (2, ""), (3, "write to 10.0.0.1 or (234) 555-0123 now"), (4, "é a@b.example +44 20 7946 0958"),
