@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from claimsight.llm.suffix_array import permuted_common_prefixes, suffix_array
 PASSAGE_BYTES = 100
 #: Bytes of an anchor: short enough for few anchors, long enough to be rare by chance.
 ANCHOR_BYTES = 20
-#: Bytes of regions in one shard's suffix array.
+#: Bytes of regions in one suffix array.
 SHARD_BYTES = 1 << 20
 
 REGION = "doc_id long, anchor long, region long, start long, windows int"
@@ -73,6 +75,41 @@ def text_regions(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return first, np.diff(first, append=len(place)), anchor[first]
 
 
+def finer_regions(data: bytes, starts: np.ndarray, windows: np.ndarray, length: int,
+                  least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Regions cut into runs of windows whose ``least`` least hashes are at the same places.
+
+    Returns first windows, numbers of windows, and a hash of those hashes and their
+    distances, which again depends on a window's bytes alone.
+    """
+    found = []
+    for start, n in zip(starts, windows):
+        hashes = anchor_hashes(np.frombuffer(data[start:start + n + length - 1], dtype=np.uint8))
+        keys = hashes << np.uint64(20) | np.arange(len(hashes), dtype=np.uint64)
+        chosen = np.sort(np.partition(sliding_window_view(keys, length - ANCHOR_BYTES + 1), least - 1, axis=1)[:, :least], axis=1)
+        first = np.flatnonzero(np.append(True, (chosen[1:] != chosen[:-1]).any(axis=1)))
+        chosen = chosen[first]
+        chosen -= chosen[:, :1] & np.uint64((1 << 20) - 1)
+        anchor = np.array([xxhash.xxh3_64_intdigest(own.tobytes()) for own in chosen], dtype=np.uint64).view(np.int64)
+        found.append((first + start, np.diff(first, append=n), anchor))
+    first, number, anchor = (np.concatenate(own) for own in zip(*found))
+    return first, number, anchor
+
+
+def anchor_batches(anchors: np.ndarray, sizes: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """Rows in batches of whole anchors, of at most ``most`` bytes unless a single anchor has more."""
+    order = np.argsort(anchors, kind="stable")
+    batch, held = [], 0
+    for own in np.split(order, np.flatnonzero(np.diff(anchors[order])) + 1):
+        size = int(sizes[own].sum())
+        if batch and held + size > most:
+            yield np.sort(np.concatenate(batch))
+            batch, held = [], 0
+        batch.append(own)
+        held += size
+    yield np.sort(np.concatenate(batch))
+
+
 def repeated_windows(regions: list[bytes], length: int) -> list[np.ndarray]:
     """For each region, its windows that also start earlier: in a region before it, or before in the same one."""
     starts = np.cumsum([0, *[len(r) + 1 for r in regions]])[:-1]
@@ -106,43 +143,64 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
        equal anchors, so only regions with a common anchor can repeat each other.
     2. Of equal regions all but the first are repeated as a whole.  This takes a count and a
        join, however many documents hold the region.
-    3. The different regions of an anchor go to one shard, whose suffix array and common
-       prefixes show the windows that they share.
+    3. An anchor whose different regions exceed ``shard_bytes`` is a common phrase in many
+       surroundings.  Its regions are cut again by the two least hashes of each window, then
+       by four and so on, each time with step 2.  All hashes together tell any two windows
+       apart, so this ends.
+    4. The different regions of the other anchors go to shards, where suffix arrays of at most
+       ``shard_bytes`` and their common prefixes show the windows that they share.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part, keys = batch.iloc[at:at + TEXTS_AT_ONCE], []
-                found = []
-                for text in part["text"]:
-                    data = text.encode("utf-8", "replace")
-                    found.append(text_regions(data, length))
-                    first, windows, _ = found[-1]
-                    keys += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(
-                        first.tolist(), (first + windows + length - 1).tolist())]
-                first, windows, anchor = (np.concatenate(own) for own in zip(*found))
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(own[0]) for own in found]),
-                                    "anchor": anchor, "region": np.array(keys, dtype=np.uint64).view(np.int64),
-                                    "start": first, "windows": windows.astype("int32")})
+    def cutter(least: int):
+        def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), TEXTS_AT_ONCE):
+                    part, keys = batch.iloc[at:at + TEXTS_AT_ONCE], []
+                    found = []
+                    for _, text, *places in part.itertuples(index=False):
+                        data = text.encode("utf-8", "replace")
+                        found.append(finer_regions(data, *places, length, least) if places else text_regions(data, length))
+                        first, windows, _ = found[-1]
+                        keys += [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(
+                            first.tolist(), (first + windows + length - 1).tolist())]
+                    first, windows, anchor = (np.concatenate(own) for own in zip(*found))
+                    yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(own[0]) for own in found]),
+                                        "anchor": anchor, "region": np.array(keys, dtype=np.uint64).view(np.int64),
+                                        "start": first, "windows": windows.astype("int32")})
+        return cut
 
     texts = documents.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    with stored_for_now(texts.mapInPandas(cut, REGION), "regions") as every:
-        # Most anchors occur once; this count shuffles no more than the anchors themselves.
-        held = every.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
-        regions = stored(every.join(held, "anchor"), "repeated-anchors")
-    key = ["anchor", "region"]  # two hashes of different bytes, 108 bits together
-    heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows")).alias("head")), "first-regions")
-    copies = regions.join(heads, key).where("doc_id <> head.doc_id OR start <> head.start") \
-        .select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end"))
 
-    several = heads.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
-    varied = stored(heads.select("anchor", "head.*").join(several, "anchor"), "varied-regions")
-    size = varied.agg(F.sum(F.col("windows") + length)).first()[0] or 0
+    def with_places(regions: DataFrame, *columns: str) -> DataFrame:
+        """The texts that have some of the regions, with a list of each column."""
+        wanted = regions.groupBy(F.col("doc_id").alias("id")).agg(*[F.collect_list(c).alias(f"{c}_list") for c in columns])
+        return texts.join(wanted.hint("merge"), F.col("doc_id") == F.col("id")).select("doc_id", "text", *[f"{c}_list" for c in columns])
+
+    key = ["anchor", "region"]  # two hashes of different bytes, 108 bits together
+    source, least = texts, 1
+    copies, varied = [], []
+    while True:
+        with stored_for_now(source.mapInPandas(cutter(least), REGION), "regions") as every:
+            # Most anchors occur once; this count shuffles no more than the anchors themselves.
+            held = every.groupBy("anchor").agg(F.count("*").alias("held")).where("held > 1").select("anchor")
+            regions = stored(every.join(held, "anchor"), "repeated-anchors")
+        heads = stored(regions.groupBy(*key).agg(F.min(F.struct("doc_id", "start", "windows")).alias("head")), "first-regions")
+        copies.append(regions.join(heads, key).where("doc_id <> head.doc_id OR start <> head.start")
+                      .select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("end")))
+        several = heads.groupBy("anchor").agg(F.count("*").alias("held"), F.sum(F.col("head.windows") + length).alias("size")) \
+            .where("held > 1").select("anchor", (F.col("size") > shard_bytes).alias("overfull"))
+        found = stored(heads.select("anchor", "head.*").join(several, "anchor"), "varied-regions")
+        least *= 2
+        if least >= 2 * (length - ANCHOR_BYTES + 1) or found.where("overfull").isEmpty():
+            varied.append(found)
+            break
+        varied.append(found.where("NOT overfull"))
+        least = min(least, length - ANCHOR_BYTES + 1)
+        source = with_places(found.where("overfull"), "start", "windows")
+
+    different = reduce(DataFrame.unionByName, varied)
+    size = different.agg(F.sum(F.col("windows") + length)).first()[0] or 0
     shards = math.ceil(size / shard_bytes) or 1
-    wanted = varied.groupBy(F.col("doc_id").alias("id")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("windows").alias("windows"),
-        F.collect_list(F.pmod("anchor", F.lit(shards))).alias("shards"))
 
     def show(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,19 +208,23 @@ def repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES, shard_b
                 rows = []
                 for doc_id, text, *own in batch.iloc[at:at + TEXTS_AT_ONCE].itertuples(index=False):
                     data = text.encode("utf-8", "replace")
-                    rows += [(doc_id, a, n, s, data[a:a + n + length - 1]) for a, n, s in zip(*own)]
-                yield pd.DataFrame(rows, columns=["doc_id", "start", "windows", "shard", "bytes"])
+                    rows += [(doc_id, a, h, h % shards, data[a:a + n + length - 1]) for a, n, h in zip(*own)]
+                yield pd.DataFrame(rows, columns=["doc_id", "start", "anchor", "shard", "bytes"])
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["doc_id", "start"]).sort_values(["doc_id", "start"], ignore_index=True)
-        found = repeated_windows(rows["bytes"].tolist(), length)
-        return pd.DataFrame([(doc_id, start + a, start + b) for doc_id, start, own in zip(rows["doc_id"], rows["start"], found)
-                             for a, b in runs(own, length)], columns=["doc_id", "start", "end"])
-
-    shown = texts.join(wanted.hint("merge"), F.col("doc_id") == F.col("id")).select("doc_id", "text", "starts", "windows", "shards") \
-        .mapInPandas(show, "doc_id long, start long, windows int, shard long, bytes binary")
+        spans = []
+        for batch in anchor_batches(rows["anchor"].to_numpy(), rows["bytes"].str.len().to_numpy() + 1, shard_bytes):
+            part = rows.iloc[batch]
+            found = repeated_windows(part["bytes"].tolist(), length)
+            spans += [(doc_id, start + a, start + b) for doc_id, start, own in zip(part["doc_id"], part["start"], found)
+                      for a, b in runs(own, length)]
+        return pd.DataFrame(spans, columns=["doc_id", "start", "end"])
+
+    shown = with_places(different, "start", "windows", "anchor") \
+        .mapInPandas(show, "doc_id long, start long, anchor long, shard long, bytes binary")
     shared = shown.groupBy("shard").applyInPandas(search, "doc_id long, start long, end long")
-    return copies.unionByName(shared)
+    return reduce(DataFrame.unionByName, copies).unionByName(shared)
 
 
 def drop_repeated_passages(documents: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:

@@ -44,3 +44,24 @@ def test_odd_rows(spark):
     same = documents(spark, [(1, passage), (1, passage), (None, passage)])
     assert [r.n_removed for r in passage_dedup.drop_repeated_passages(same).collect()] == [0, 0, 0]
     assert passage_dedup.drop_repeated_passages(df.limit(0)).collect() == []
+
+
+def test_common_phrase_in_many_surroundings_needs_no_large_suffix_array(spark, monkeypatch):
+    draw, most = random.Random(9), 4000
+    words = lambda n: "".join(draw.choices("abcdefghijklmnop ", k=n))
+    phrase, passage = words(60), words(70)
+    # Up to 110 bytes repeat: the phrase with a part of the passage that follows it in every fifth text.
+    rows = [(n, words(90) + phrase + (passage[:50] if n % 5 == 0 else "") + words(90)) for n in range(300)]
+    whole = passage_dedup.repeated_windows
+
+    def bounded(regions, length):
+        assert sum(len(r) + 1 for r in regions) <= most
+        return whole(regions, length)
+
+    monkeypatch.setattr(passage_dedup, "repeated_windows", bounded)
+    found = passage_dedup.repeated_passages(documents(spark, rows), 100, most).collect()
+    gone = {n: set() for n, _ in rows}
+    for r in found:
+        gone[r.doc_id] |= set(range(r.start, r.end))
+    assert [(n, len(gone[n])) for n, _ in rows] == [(row[0], row[2]) for row in sorted(brute_force(rows, 100))]
+    assert sum(map(len, gone.values())) >= 59 * 110
