@@ -36,14 +36,24 @@ class LanguageTagger:
         self.languages, self.features, self.weights, self.transitions = languages, features, weights, transitions
         self._rows: dict[str, int] = {}
         self._scores = np.zeros((0, len(languages)))
+        self._known = np.zeros(0)
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_rows": {}, "_scores": np.zeros((0, len(self.languages)))}
+        return self.__dict__ | {"_rows": {}, "_scores": np.zeros((0, len(self.languages))), "_known": np.zeros(0)}
+
+    def known_part(self, word: str) -> float:
+        """1 for a word of the lexicon, else the share of the word's letter triples that any language has."""
+        *parts, whole = word_features(word)
+        return 1.0 if whole in self.features else sum(f in self.features for f in parts[:len(word)]) / len(word)
+
+    def known_share(self, words: list[str]) -> float:
+        """The mean known part of words that were just labelled."""
+        return float(self._known[[self._rows[w] for w in words]].mean()) if words else 0.0
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Summed feature weights (word, language); each distinct word is scored once and kept."""
         if len(self._rows) > CACHED_WORDS:
-            self._rows, self._scores = {}, self._scores[:0]
+            self._rows, self._scores, self._known = {}, self._scores[:0], self._known[:0]
         new = [w for w in dict.fromkeys(words) if w not in self._rows]
         if new:
             index = self.features.get
@@ -54,6 +64,7 @@ class LanguageTagger:
             sums = np.stack([np.bincount(owner, self.weights[flat, k], len(new)) for k in range(len(self.languages))], 1)
             self._rows.update(zip(new, range(len(self._scores), len(self._scores) + len(new))))
             self._scores = np.concatenate([self._scores, sums])
+            self._known = np.concatenate([self._known, [self.known_part(w) for w in new]])
         return self._scores[[self._rows[w] for w in words]]
 
     def label(self, texts: list[list[str]]) -> list[np.ndarray]:
@@ -131,27 +142,30 @@ def fit_tagger(texts: list[str], languages: list[str], rounds: int = 60, seed: i
 
 
 def language_of(tagger: LanguageTagger):
-    """A column function: text -> struct (lang, score), the language with the largest expected share of the words.
+    """A column function: text -> struct (lang, score, known), the language with the largest expected share of the words.
 
-    The score is that share.  Every word of the text counts.  A text that is missing or
-    has no letter gets ``und`` and score 0.
+    The score is that share, and ``known`` how much of the words the tagger has seen in any
+    language.  Every word of the text counts.  A text that is missing or has no letter gets
+    ``und`` and 0 for both.
     """
 
     def judged(texts: pd.Series) -> pd.DataFrame:
-        languages, scores = [], []
+        languages, scores, known = [], [], []
         words, held = [], 0
         for n, text in enumerate(texts, 1):
             words.append(words_of(text))
             held += len(words[-1])
             if held >= WORDS_AT_ONCE or n == len(texts):
-                for own in tagger.label(words):
+                labelled = tagger.label(words)
+                known += map(tagger.known_share, words)
+                for own in labelled:
                     share = own.mean(axis=0) if len(own) else None
                     languages.append(UNDETERMINED if share is None else tagger.languages[int(share.argmax())])
                     scores.append(0.0 if share is None else min(float(share.max()), 1.0))
                 words, held = [], 0
-        return pd.DataFrame({"lang": languages, "score": scores})
+        return pd.DataFrame({"lang": languages, "score": scores, "known": known})
 
-    return F.pandas_udf(judged, "lang string, score double")
+    return F.pandas_udf(judged, "lang string, score double, known double")
 
 
 def identify_languages(documents: DataFrame, tagger: LanguageTagger) -> DataFrame:

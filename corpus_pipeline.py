@@ -18,8 +18,12 @@ from claimsight.llm.shared import stored
 from claimsight.llm.source_mixing import mix_sources
 
 
+#: How much of its words a text shares at least with the learned languages; texts in others share about a third.
+LEAST_KNOWN = 0.45
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in the languages that the table names; those in no language, without a letter, go.
+    """Documents in the languages that the table names; those in another one, or without a letter, go.
 
     A text that switches between languages stays.  A missing ``lang`` is filled in.  If no
     document names a language, there is nothing to judge by, and all stay.
@@ -28,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not tagger.languages:
         return docs
     judged = docs.select(F.struct("*").alias("row"), language_of(tagger)("text").alias("found"))
-    kept = judged.where(F.col("found.lang") != UNDETERMINED)
+    kept = judged.where((F.col("found.lang") != UNDETERMINED) & (F.col("found.known") >= LEAST_KNOWN))
     lang = F.coalesce("row.lang", "found.lang").alias("lang")
     return kept.select(*[lang if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 

@@ -41,3 +41,15 @@ def test_odd_rows_pass_all_stages(spark, sf_dir):
             assert sum(r.doc_id == 63 for r in out.collect()) <= 1
             assert sum(r.doc_id is None for r in out.collect()) == 2
         docs = out
+
+
+def test_texts_in_other_languages_go(spark, sf_dir):
+    # Made-up sentences.
+    polish = "szybki brązowy lis przeskakuje nad leniwym psem a potem biegnie przez zielony las w pobliżu rzeki"
+    russian = "быстрая коричневая лиса прыгает через ленивую собаку"
+    learned = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars")
+    some = learned.where("lang IS NOT NULL AND length(text) > 200").orderBy("doc_id").first()
+    new = documents(spark, [(-1, polish), (-2, russian), (-3, f"{polish} {some.text}")])
+    kept = corpus_pipeline.keep_known_languages(spark, learned.unionByName(new), sf_dir)
+    assert {r.doc_id for r in kept.where("doc_id < 0").collect()} == {-3}
+    assert kept.where("doc_id >= 0").count() == learned.where("doc_id >= 0").count()
