@@ -51,13 +51,14 @@ def labelled_sample(documents: DataFrame, label: str, per_label: int, max_chars:
 
     Only texts of 1 to ``max_chars`` characters take part, so the sample of a table of any
     size fits the driver.  The ranking sees ids alone and keeps the first ones of each
-    partition before it shuffles.
+    partition before it shuffles.  Of rows with one id and label, the smallest text counts.
     """
     fits = documents.where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = fits.select("doc_id", label).withColumn("place", F.row_number().over(order)) \
-        .where(F.col("place") <= per_label).select("doc_id").distinct()
-    return fits.join(F.broadcast(chosen), "doc_id").select("text", label).orderBy(label, "text")
+        .where(F.col("place") <= per_label).select("doc_id", label).distinct()
+    return fits.join(F.broadcast(chosen), ["doc_id", label]).groupBy("doc_id", label).agg(F.min("text").alias("text")) \
+        .select("text", label).orderBy(label, "text")
 
 
 def id_remainder(doc_id: Column, divisor: int) -> Column:
