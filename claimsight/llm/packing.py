@@ -10,6 +10,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.llm.ngram_join import near_duplicates
+from claimsight.llm.shared import stored
+
 #: Characters in a window.
 WINDOW_CHARS = 8192
 #: Characters that one task packs: enough documents for a tight fit, few enough for its memory.
@@ -62,6 +65,11 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     return bins
 
 
+def same_text() -> Column:
+    """A key that texts share if they are equal but for letter case and white space."""
+    return F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
+
+
 def pack_documents(documents: DataFrame, cluster: Column | None = None, window: int = WINDOW_CHARS,
                    shard_chars: int = SHARD_CHARS) -> DataFrame:
     """One row per window: the pieces of documents in it, with their place in the document.
@@ -79,7 +87,7 @@ def pack_documents(documents: DataFrame, cluster: Column | None = None, window:
     its own.  An empty table gives an empty result.
     """
     if cluster is None:
-        cluster = F.xxhash64(F.lower(F.regexp_replace("text", r"\s+", " ")))
+        cluster = same_text()
     size = documents.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
     shards = max(1, math.ceil(size / shard_chars))
     shard = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shards)).cast("long")
@@ -108,6 +116,19 @@ def pack_documents(documents: DataFrame, cluster: Column | None = None, window:
     return rows.groupBy("shard").applyInPandas(pack, BINS)
 
 
+def pack_apart_from_near_copies(documents: DataFrame) -> DataFrame:
+    """Windows as by ``pack_documents``, none with two near duplicates.
+
+    A row without an id has the class of the rows with its text, if any of them has an id.
+    """
+    near = near_duplicates(documents).groupBy(F.col("doc_id").alias("id")).agg(F.min("class_id").alias("near_class"))
+    rows = documents.select("doc_id", "text", "source", same_text().alias("text_key"))
+    classes = rows.select("doc_id", "text_key").join(near, F.col("doc_id") == F.col("id")) \
+        .groupBy(F.col("text_key").alias("class_key")).agg(F.min("near_class").alias("near_class"))
+    rows = rows.join(stored(classes, "near-classes"), F.col("text_key") == F.col("class_key"), "left")
+    return pack_documents(rows, F.coalesce("near_class", "text_key"))
+
+
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The document table packed into windows."""
-    return pack_documents(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+    return pack_apart_from_near_copies(spark.read.parquet(f"{sf_dir}/documents.parquet"))

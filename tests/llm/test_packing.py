@@ -52,3 +52,11 @@ def test_windows_make_up_the_documents(spark):
 def test_windows_are_well_filled(spark, sf_dir):
     bins = packing.packed_documents(spark, sf_dir).collect()
     assert sum(b.n_chars for b in bins) > 0.9 * packing.WINDOW_CHARS * len(bins)
+
+
+def test_near_copies_are_in_different_windows(spark):
+    words = [f"word{n}" for n in range(120)]
+    rows = [(n, " ".join([*words, f"end{n}"]), None, f"s{n}") for n in range(4)]
+    rows.append((None, rows[0][1], None, "s"))
+    bins = packing.pack_apart_from_near_copies(documents(spark, rows)).collect()
+    assert sorted((b.doc_ids for b in bins), key=repr) == [[0], [1], [2], [3], [None]]
