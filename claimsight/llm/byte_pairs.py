@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Longest word, in bytes, whose adjacent ranks are scanned for each merge. Longer ones keep them in a heap.
 SHORT_WORD = 200
-#: Words whose ids a task keeps.
-CACHED_WORDS = 200_000
+#: Characters of text that a task encodes at once; a longer text is encoded alone.
+CHARS_AT_ONCE = 1 << 22
 
 
 def byte_letters() -> list[str]:
@@ -28,67 +29,85 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
-def merge_short(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
-    """The parts left of a word once no adjacent pair has a rank: least rank first, leftmost among equals."""
-    none = len(ranks)
-    edges = list(range(len(word) + 1))
-
-    def rank(i: int) -> int:
-        return ranks.get((word[edges[i]:edges[i + 1]], word[edges[i + 1]:edges[i + 2]]), none)
-
-    adjacent = [rank(i) for i in range(len(word) - 1)]
-    while adjacent and (least := min(adjacent)) < none:
-        i = adjacent.index(least)
-        del edges[i + 1], adjacent[i]
-        if i:
-            adjacent[i - 1] = rank(i - 1)
-        if i < len(adjacent):
-            adjacent[i] = rank(i)
-    return [word[a:b] for a, b in zip(edges, edges[1:])]
-
-
-def merge_long(word: str, ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Same parts as ``merge_short``, in time that grows little faster than the word."""
-    size = len(word)
-    end, before = list(range(1, size + 1)), list(range(-1, size))  # by start of a part
-
-    def pair(at: int) -> tuple[int, int, int, int] | None:
-        middle = end[at]
-        if middle == size:
-            return None
-        rank = ranks.get((word[at:middle], word[middle:end[middle]]))
-        return None if rank is None else (rank, at, middle, end[middle])
-
-    heap = [found for at in range(size) if (found := pair(at))]
-    heapify(heap)
-    while heap:
-        _, at, middle, stop = heappop(heap)
-        if end[at] != middle or end[middle] != stop:
-            continue  # a part of this pair has been merged since
-        end[at], end[middle] = stop, -1
-        if stop < size:
-            before[stop] = at
-        for start in (before[at], at):
-            if start >= 0 and (found := pair(start)):
-                heappush(heap, found)
-    parts, at = [], 0
-    while at < size:
-        parts.append(word[at:end[at]])
-        at = end[at]
-    return parts
-
-
-class BytePairs(dict):
-    """A byte-level vocabulary. As a dict it keeps the ids of words that it has met."""
+class Merges:
+    """Pairs of token ids that become one token, least rank first."""
+
+    def __init__(self, pairs: np.ndarray):
+        """``pairs`` has a row (left, right, merged) for each rank."""
+        self.pairs, self.none = pairs, len(pairs)
+        self.base = int(pairs.max(initial=0)) + 1
+        keys = pairs[:, 0] * self.base + pairs[:, 1]
+        self.order = np.append(np.argsort(keys), self.none)
+        self.keys = np.append(keys[self.order[:-1]], np.iinfo("int64").max)
+        self.rank_of = {(a, b): rank for rank, (a, b, _) in enumerate(pairs.tolist())}
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair, or ``none``."""
+        known = (left < self.base) & (right < self.base)
+        keys = np.where(known, left * self.base + right, -1)
+        place = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[place] == keys, self.order[place], self.none)
+
+    def short(self, parts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Merge words of one length, a row of ``parts`` each, until no adjacent pair has a rank.
+
+        All words keep their parts and the ranks between these in contiguous rows. Each step finds
+        the least rank of every row (the leftmost among equals), deletes the boundary there
+        and looks up the two ranks beside it; so all rows stay equally long. Returns
+        groups of (row numbers, parts).
+        """
+        rows, ranks, done = np.arange(len(parts)), self.ranks(parts[:, :-1], parts[:, 1:]), []
+        while parts.shape[1] > 1 and len(parts):
+            at = ranks.argmin(axis=1)
+            least = ranks[np.arange(len(rows)), at]
+            on = least < self.none
+            done.append((rows[~on], parts[~on]))
+            rows, parts, ranks, at, least = rows[on], parts[on], ranks[on], at[on], least[on]
+            line, width = np.arange(len(rows)), parts.shape[1]
+            parts[line, at] = self.pairs[least, 2]
+            parts = parts[np.arange(width) != at[:, None] + 1].reshape(len(rows), width - 1)
+            ranks = ranks[np.arange(width - 1) != at[:, None]].reshape(len(rows), width - 2)
+            for beside in (at - 1, at):
+                own = np.flatnonzero((beside >= 0) & (beside < width - 2))
+                ranks[own, beside[own]] = self.ranks(parts[own, beside[own]], parts[own, beside[own] + 1])
+        return [*done, (rows, parts)]
+
+    def long(self, parts: list[int]) -> list[int]:
+        """Same tokens as ``short`` for one word, in time that grows little faster than the word."""
+        size = len(parts)
+        parts, end, before = list(parts), list(range(1, size + 1)), list(range(-1, size))
+
+        def pair(at: int) -> tuple[int, int, int, int] | None:
+            middle = end[at]
+            rank = self.rank_of.get((parts[at], parts[middle])) if middle < size else None
+            return None if rank is None else (rank, at, middle, end[middle])
+
+        heap = [found for at in range(size) if (found := pair(at))]
+        heapify(heap)
+        while heap:
+            rank, at, middle, stop = heappop(heap)
+            if end[at] != middle or end[middle] != stop:
+                continue  # a part of this pair has been merged since
+            parts[at], end[at], end[middle] = int(self.pairs[rank, 2]), stop, -1
+            if stop < size:
+                before[stop] = at
+            for start in (before[at], at):
+                if start >= 0 and (found := pair(start)):
+                    heappush(heap, found)
+        left, at = [], 0
+        while at < size:
+            left.append(parts[at])
+            at = end[at]
+        return left
+
+
+class BytePairs:
+    """A byte-level vocabulary."""
 
     def __init__(self, ids: dict[str, int], merges: list[tuple[str, str]], special: dict[str, int]):
-        super().__init__()
         self.ids, self.special = ids, special
-        self.ranks = {pair: rank for rank, pair in enumerate(merges)}
-        self.letters = byte_letters()
-
-    def __reduce__(self):
-        return BytePairs, (self.ids, list(self.ranks), self.special)
+        self.merges = Merges(np.array([(ids[a], ids[b], ids[a + b]) for a, b in merges], dtype="int64").reshape(-1, 3))
+        self.byte_ids = np.array([ids[letter] for letter in byte_letters()])
 
     @classmethod
     def read(cls, path: str) -> BytePairs:
@@ -103,50 +122,80 @@ class BytePairs(dict):
         merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
         return cls(model["vocab"], merges, {t["content"]: t["id"] for t in spec["added_tokens"]})
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        spelled = "".join([self.letters[b] for b in word.encode()])
-        merge = merge_short if len(spelled) <= SHORT_WORD else merge_long
-        found = tuple([self.ids[part] for part in merge(spelled, self.ranks)])
-        if len(spelled) <= SHORT_WORD:
-            self[word] = found
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text. Special tokens written out in it become their ids."""
+    def word_ids(self, words: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of words, one after the other, and where each word's begin and how many they are.
+
+        Words of one length are merged together.
+        """
+        edges = np.frombuffer(words.buffers()[1] or bytes(8), dtype="int64")[:len(words) + 1]
+        data = np.frombuffer(words.buffers()[2] or b"", dtype="uint8")
+        lengths, (start, size), flat, held = np.diff(edges), np.zeros((2, len(words)), dtype="int64"), [], 0
+        for length in np.unique(lengths).tolist():
+            own = np.flatnonzero(lengths == length)
+            parts = self.byte_ids[data[edges[own][:, None] + np.arange(length)]]
+            groups = self.merges.short(parts) if length <= SHORT_WORD else \
+                [(np.array([n]), np.array([self.merges.long(row)])) for n, row in enumerate(parts.tolist())]
+            for rows, found in groups:
+                start[own[rows]] = held + np.arange(len(rows)) * found.shape[1]
+                size[own[rows]] = found.shape[1]
+                flat.append(found.ravel())
+                held += found.size
+        for token, i in self.special.items():
+            own = words.index(token).as_py()
+            if own >= 0:
+                start[own], size[own] = held, 1
+            flat.append(np.array([i]))
+            held += 1
+        return np.concatenate(flat or [start]), start, size
+
+    def split(self, text: str) -> list[str]:
+        """The words of a text. Special tokens written out in it are words of their own."""
         if not any(token in text for token in self.special):
-            return list(chain.from_iterable(map(self.__getitem__, WORDS.findall(text))))
+            return WORDS.findall(text)
         longest_first = sorted(self.special, key=len, reverse=True)
-        found = []
-        for piece in regex.split(f"({'|'.join(map(regex.escape, longest_first))})", text):
-            found += [self.special[piece]] if piece in self.special else \
-                chain.from_iterable(map(self.__getitem__, WORDS.findall(piece)))
-        return found
-
-    def token_bytes(self) -> dict[int, bytes]:
-        """The bytes that each id stands for."""
-        of = {letter: b for b, letter in enumerate(self.letters)}
-        return {i: bytes([of[c] for c in token]) for token, i in self.ids.items()} \
-            | {i: token.encode() for token, i in self.special.items()}
+        pieces = regex.split(f"({'|'.join(map(regex.escape, longest_first))})", text)
+        return [word for piece in pieces for word in ([piece] if piece in self.special else WORDS.findall(piece))]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text. Each different word of a group of texts is worked out once."""
+        held, chars = [], 0
+        for text in chain(texts, [None]):
+            if text is not None:
+                held.append(self.split(text))
+                chars += len(text)
+            if held and (chars >= CHARS_AT_ONCE or text is None):
+                words = pa.array(list(chain.from_iterable(held)), pa.large_string()).dictionary_encode()
+                numbers = words.indices.to_numpy()
+                flat, start, size = self.word_ids(words.dictionary)
+                size = size[numbers]
+                ends = np.append(0, np.cumsum(size))
+                ids = flat[np.repeat(start[numbers] - ends[:-1], size) + np.arange(ends[-1])]
+                yield from np.split(ids, ends[np.cumsum([len(own) for own in held[:-1]], dtype="int64")])
+                held, chars = [], 0
+
+    def token_bytes(self) -> np.ndarray:
+        """The bytes that each id stands for, and a byte that is not UTF-8 for any other id and at the end."""
+        of = {letter: b for b, letter in enumerate(byte_letters())}
+        table = np.full(max([*self.ids.values(), *self.special.values()]) + 2, b"\xff", dtype=object)
+        for token, i in self.ids.items():
+            table[i] = bytes([of[c] for c in token])
+        for token, i in self.special.items():
+            table[i] = token.encode()
+        return table
 
 
 def encode_texts(documents: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """The token ids of each whole text: ``doc_id, ids``.
 
     Missing and empty texts have no ids.  Repeated rows are encoded one by one, an empty
-    table gives an empty result, and other columns are ignored.  A task meets few new
-    words after a while, so most words cost one lookup.
+    table gives an empty result, and other columns are ignored.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ends, flat = [0], []
-            for text in batch["text"]:
-                own = vocabulary.encode(text.as_py() or "")
-                flat.append(pa.array(own, pa.int32()))
-                ends.append(ends[-1] + len(own))
-            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays(flat or [pa.array([], pa.int32())]))
+            found = list(vocabulary.encode(text.as_py() or "" for text in batch["text"]))
+            ends = np.cumsum([0] + [len(own) for own in found]).astype("int32")
+            ids = pa.ListArray.from_arrays(ends, np.concatenate(found or [[]]).astype("int32"))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
@@ -158,12 +207,15 @@ def decode_ids(tokens: DataFrame, vocabulary: BytePairs) -> DataFrame:
     Missing ids give an empty text.  Bytes that are not UTF-8, as where a list of ids was
     cut inside a letter, become replacement characters; so do ids outside the vocabulary.
     """
-    of = vocabulary.token_bytes()
+    table = vocabulary.token_bytes()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([of.get(i, b"\xff") for i in ids.as_py() or ()]).decode(errors="replace")
-                     for ids in batch["ids"]]
+            texts = []
+            for ids in batch["ids"]:
+                own = np.asarray(ids.values if ids.is_valid else [], dtype=float)  # a missing id becomes NaN
+                inside = (own >= 0) & (own < len(table))
+                texts.append(b"".join(table[np.where(inside, own, -1).astype(int)].tolist()).decode(errors="replace"))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
                                              ["doc_id", "ids", "text"])
 

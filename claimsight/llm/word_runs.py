@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -160,7 +161,8 @@ def collapse_runs(documents: DataFrame) -> DataFrame:
     """
 
     def search(ids: list, texts: list[list[str]]) -> pd.DataFrame:
-        numbers = pd.factorize(np.array([w for own in texts for w in own], dtype=object))[0] + 1
+        words = pa.array([w for own in texts for w in own], pa.large_string())
+        numbers = words.dictionary_encode().indices.to_numpy().astype("int64") + 1
         bounds = np.cumsum([0] + [len(own) for own in texts])
         runs = find_runs([numbers[a:b] for a, b in zip(bounds, bounds[1:])])
         cuts = np.searchsorted(runs[:, 0], np.arange(len(texts) + 1))

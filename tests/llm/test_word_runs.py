@@ -61,6 +61,6 @@ def test_missing_empty_repeated_and_long_texts(spark):
 
 
 def test_report_takes_the_first_of_the_longest_runs(spark):
-    report = run_report(documents(spark, [(1, "a a a a a a b c b c b c b c d d d d d d d d"), (2, "a")])).orderBy("doc_id").collect()
+    report = run_report(documents(spark, [(1, "a a a a a a b c b c b c b c d d d d d d d d"), (2, "\0 \0a \0 \0b \0 \0a")])).orderBy("doc_id").collect()
     assert tuple(report[0])[:6] == (1, 3, 6, 8, 2, 4000)
     assert tuple(report[1])[:6] == (2, 0, None, None, None, None)
