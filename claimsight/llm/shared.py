@@ -46,18 +46,27 @@ def stored_for_now(df: DataFrame, name: str) -> Iterator[DataFrame]:
         folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def labelled_sample(documents: DataFrame, label: str, per_label: int, max_chars: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, label: str, per_label: int, max_chars: int,
+                    labels: DataFrame | None = None) -> DataFrame:
     """At most ``per_label`` texts (text, label) of each label value, chosen by a hash of the document id.
 
-    Only texts of 1 to ``max_chars`` characters take part, so the sample of a table of any
-    size fits the driver.  The ranking sees ids alone and keeps the first ones of each
-    partition before it shuffles.  Of rows with one id and label, the smallest text counts.
+    The label is a column of ``documents`` or, joined by ``doc_id``, of ``labels``.  Only texts of
+    1 to ``max_chars`` characters take part, so the sample of a table of any size fits the
+    driver.  The first ids by their hash are chosen: those whose hash lies far above the
+    wanted share of its range are left out before any task ranks them, and only the
+    chosen texts leave their partition.  Of rows with one id and label, the smallest text counts.
     """
-    fits = documents.where(F.length("text").between(1, max_chars) & F.col(label).isNotNull())
+    fits = documents.where(F.length("text").between(1, max_chars))
+    named = fits.select("doc_id", label) if labels is None else fits.select("doc_id").join(labels, "doc_id")
+    named = named.where(F.col(label).isNotNull()).select("doc_id", label)
+    held = named.groupBy(label).agg(F.approx_count_distinct("doc_id").alias("held"))  # one row per label value
+    place = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = fits.select("doc_id", label).withColumn("place", F.row_number().over(order)) \
-        .where(F.col("place") <= per_label).select("doc_id", label).distinct()
-    return fits.join(F.broadcast(chosen), ["doc_id", label]).groupBy("doc_id", label).agg(F.min("text").alias("text")) \
+    chosen = named.join(F.broadcast(held), label).where(place * F.col("held") <= 2 * per_label + 100) \
+        .select("doc_id", label).distinct().withColumn("place", F.row_number().over(order)) \
+        .where(F.col("place") <= per_label).drop("place")
+    keys = ["doc_id", label] if labels is None else ["doc_id"]
+    return fits.join(F.broadcast(chosen), keys).groupBy("doc_id", label).agg(F.min("text").alias("text")) \
         .select("text", label).orderBy(label, "text")
 
 

@@ -148,8 +148,8 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where("toxic IN (0, 1)") \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     held_out = F.coalesce(id_remainder(F.col("doc_id"), 5) == 0, F.lit(False))
-    learned = documents.select("doc_id", "text").join(labels.where(~held_out), "doc_id")
-    rows = labelled_sample(learned, "toxic", SAMPLE_PER_LABEL, SAMPLE_CHARS).collect()
+    rows = labelled_sample(documents.select("doc_id", "text"), "toxic", SAMPLE_PER_LABEL, SAMPLE_CHARS,
+                           labels.where(~held_out)).collect()
     model = fit_classifier([r["text"] for r in rows], [r["toxic"] for r in rows])
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score",
                                                    (F.col("score") >= 0.5).cast("int").alias("predicted"))
