@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable
 
 import pandas as pd
@@ -16,7 +17,7 @@ from claimsight.llm.shared import stored
 #: Characters in a window.
 WINDOW_CHARS = 8192
 #: Characters that one task packs: enough documents for a tight fit, few enough for its memory.
-SHARD_CHARS = 1 << 24
+SHARD_CHARS = 1 << 22
 BINS = ("bin_id long, n_chars long, doc_ids array<long>, starts array<long>, lengths array<long>, "
         "texts array<string>")
 
@@ -39,13 +40,15 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int) -
     for source, n in held.items():
         first_bit[source], places[source] = at, math.ceil(n / least_bins)
         at += places[source]
-    cluster_bit = {c: 1 << i for i, c in enumerate(dict.fromkeys(clusters))}
+    # A piece without a second one of its cluster conflicts with none, so it needs no bit.
+    shared = [c for c, n in Counter(clusters).items() if n > 1]
+    cluster_bit = {c: 1 << i for i, c in enumerate(shared)}
     order: list[tuple[int, int]] = []  # (residual, bin)
     bins: list[list[int]] = []
     source_map: list[int] = []
     cluster_map: list[int] = []
     for piece in sorted(range(len(lengths)), key=lambda i: (-lengths[i], i)):
-        source, cluster = sources[piece], cluster_bit[clusters[piece]]
+        source, cluster = sources[piece], cluster_bit.get(clusters[piece], 0)
         own = ((1 << places[source]) - 1) << first_bit[source]
         i = bisect_left(order, (lengths[piece], -1))
         while i < len(order) and (cluster_map[order[i][1]] & cluster or source_map[order[i][1]] & own == own):

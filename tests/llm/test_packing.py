@@ -60,3 +60,10 @@ def test_near_copies_are_in_different_windows(spark):
     rows.append((None, rows[0][1], None, "s"))
     bins = packing.pack_apart_from_near_copies(documents(spark, rows)).collect()
     assert sorted((b.doc_ids for b in bins), key=repr) == [[0], [1], [2], [3], [None]]
+
+
+def test_many_short_texts_in_one_shard():
+    lengths = [100 + n % 37 for n in range(60_000)]
+    bins = packing.best_fit(lengths, ["web"] * len(lengths), list(range(len(lengths))), 8192)
+    assert sorted(piece for own in bins for piece in own) == list(range(len(lengths)))
+    assert len(bins) <= 1.05 * sum(lengths) / 8192
