@@ -20,7 +20,7 @@ SEQUENCE, STRETCH = 32, 8
 #: What a document without any letter gets.
 UNDETERMINED = "und"
 #: Words whose scores a task keeps, and words that it labels at once.
-CACHED_WORDS, WORDS_AT_ONCE = 200_000, 400_000
+CACHED_WORDS, WORDS_AT_ONCE = 100_000, 200_000
 
 
 def word_features(word: str) -> list[str]:
@@ -89,7 +89,8 @@ class LanguageTagger:
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORD.findall(text.lower()) if text else []
+    """Words with a letter in them: fractions and other signs for numbers are none."""
+    return [word for word in WORD.findall(text.lower()) if word.isalpha() or any(map(str.isalpha, word))] if text else []
 
 
 def fit_tagger(texts: list[str], languages: list[str], rounds: int = 60, seed: int = 7) -> LanguageTagger:
@@ -146,14 +147,14 @@ def language_of(tagger: LanguageTagger):
 
     The score is that share, and ``known`` how much of the words the tagger has seen in any
     language.  Every word of the text counts.  A text that is missing or has no letter gets
-    ``und`` and 0 for both.
+    ``und`` and 0 for both; so does every text if the tagger has learned no language.
     """
 
     def judged(texts: pd.Series) -> pd.DataFrame:
         languages, scores, known = [], [], []
         words, held = [], 0
         for n, text in enumerate(texts, 1):
-            words.append(words_of(text))
+            words.append(words_of(text) if tagger.languages else [])
             held += len(words[-1])
             if held >= WORDS_AT_ONCE or n == len(texts):
                 labelled = tagger.label(words)

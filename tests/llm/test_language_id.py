@@ -52,7 +52,7 @@ def test_words_of_code_switched_text(tagger):
 
 def test_odd_texts(spark, tagger):
     long = "und dann läuft er durch den wald " * 20_000
-    rows = [(1, None), (2, ""), (3, "12 .. %"), (4, "The dog runs!"), (4, "The dog runs!"), (5, long), (None, "el perro")]
+    rows = [(1, None), (2, ""), (3, "12 .. % ½ Ⅷ ① ²"), (4, "The dog runs!"), (4, "The dog runs!"), (5, long), (None, "el perro")]
     got = language_id.identify_languages(documents(spark, rows, extra=["lang_pred", "words"]), tagger).collect()
     assert sorted(((r.doc_id, r.lang_pred) for r in got), key=repr) == sorted(
         [(1, "und"), (2, "und"), (3, "und"), (4, "en"), (4, "en"), (5, "de"), (None, "es")], key=repr)
@@ -63,6 +63,8 @@ def test_odd_texts(spark, tagger):
 def test_without_anything_to_learn_from(spark):
     tagger = language_id.fit_from_table(documents(spark, [(1, "text"), (2, None, "en", "s")]))
     assert tagger.languages == []
+    got = language_id.identify_languages(documents(spark, [(1, "the text"), (2, None)]), tagger).collect()
+    assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * 2
 
 
 def test_accuracy_on_held_out_documents(spark, sf_dir):
