@@ -77,6 +77,11 @@ _LEDGER_VALUE_COLUMNS = ["customer_id", "service_center", "product_type", "purch
                          "claim_amount", "fraud_label"]
 
 
+#: Columns of ``latest_claim_ledger``.
+LATEST_LEDGER_COLUMNS = ("claim_id long, customer_id long, service_center string, product_type string, purchase_date date, "
+                         "claim_date date, claim_amount decimal(12,2), fraud_label string, recorded_at timestamp, versions long")
+
+
 def latest_claim_ledger(ledger: DataFrame, versions_col: str | None = None) -> DataFrame:
     """One current row per claim_id: the latest ``recorded_at`` wins.
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimsight.operators import ledger as L
+from claimsight.plans.training import artifacts_dir
+from claimsight.sources.merged_table import MergedTable
 from claimsight.sources.tables import read_table
 
 # Reports are tested against a fixed as-of date, so that the monthly trend
@@ -28,12 +31,31 @@ def valid_claims(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.valid_claims(_ledger(spark, base_dir))
 
 
-def latest_claim_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.latest_claim_ledger(_ledger(spark, base_dir))
+def ledger_table(spark: SparkSession, root: str) -> MergedTable:
+    """The lasting ledger below a folder: one current row per claim, and how many rows it was merged from."""
+    return MergedTable(spark, root, "claim_id", L.LATEST_LEDGER_COLUMNS, lambda rows: L.latest_claim_ledger(rows, "versions"))
 
 
-def current_claim_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    return L.current_claim_scores(_scores(spark, base_dir))
+def score_table(spark: SparkSession, root: str) -> MergedTable:
+    """The lasting score table below a folder: one current score per claim."""
+    return MergedTable(spark, root, "claim_id", "claim_id long, score double, scored_at timestamp", L.current_claim_scores)
+
+
+def latest_claim_ledger(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge new files of the ledger into the lasting ledger table, and return the table.
+
+    A file that was merged before is not read again, so a repeated run only adds what has arrived since.
+    """
+    table = ledger_table(spark, root or f"{artifacts_dir(spark, base_dir)}/tables/claim_ledger")
+    table.apply_new_files(_ledger(spark, base_dir), lambda rows: rows.withColumn("versions", F.lit(1).cast("long")))
+    return table.read()
+
+
+def current_claim_scores(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge new files of scores into the lasting score table, and return the table."""
+    table = score_table(spark, root or f"{artifacts_dir(spark, base_dir)}/tables/claim_scores")
+    table.apply_new_files(_scores(spark, base_dir), lambda rows: rows)
+    return table.read()
 
 
 def integrity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -95,10 +117,6 @@ def ledger_report_suite(spark: SparkSession, base_dir: str, out_dir: str | None
     with its row count and folder.
     """
     import uuid
-
-    from pyspark.sql import functions as F
-
-    from claimsight.plans.training import artifacts_dir
     out_dir = out_dir or f"{artifacts_dir(spark, base_dir)}/reports-{uuid.uuid4().hex[:8]}"
     ledger = _ledger(spark, base_dir)
     scores = L.current_claim_scores(_scores(spark, base_dir))
