@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsight.operators import history, outcomes
 from claimsight.operators import ledger as L
 from claimsight.plans.training import artifacts_dir
 from claimsight.sources.merged_table import MergedTable
@@ -106,6 +107,22 @@ def centre_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return L.centre_score_summary(_ledger(spark, base_dir), _scores(spark, base_dir))
 
 
+def claim_history_features(spark: SparkSession, base_dir: str, days: int = 365) -> DataFrame:
+    return history.claim_history_features(_ledger(spark, base_dir), days)
+
+
+def claim_audit_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.claim_audit_history(_ledger(spark, base_dir))
+
+
+def investigation_rank_by_centre(spark: SparkSession, base_dir: str, k: int = 500) -> DataFrame:
+    return outcomes.investigation_rank_by_centre(_ledger(spark, base_dir), _scores(spark, base_dir), k)
+
+
+def score_outcome_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return outcomes.score_outcome_report(_ledger(spark, base_dir), _scores(spark, base_dir))
+
+
 def ledger_report_suite(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Run the whole ledger report set and write each report as Parquet.
