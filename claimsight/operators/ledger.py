@@ -77,6 +77,12 @@ _LEDGER_VALUE_COLUMNS = ["customer_id", "service_center", "product_type", "purch
                          "claim_amount", "fraud_label"]
 
 
+def row_order() -> Column:
+    """A ledger row as a struct, of which the greatest is a claim's current one."""
+    return F.struct("recorded_at", F.col("fraud_label").isNotNull().alias("_labelled"), "fraud_label",
+                    *[c for c in _LEDGER_VALUE_COLUMNS if c != "fraud_label"])
+
+
 #: Columns of ``latest_claim_ledger``.
 LATEST_LEDGER_COLUMNS = ("claim_id long, customer_id long, service_center string, product_type string, purchase_date date, "
                          "claim_date date, claim_amount decimal(12,2), fraud_label string, recorded_at timestamp, versions long")
@@ -92,11 +98,7 @@ def latest_claim_ledger(ledger: DataFrame, versions_col: str | None = None) -> D
     the input rows per claim (or sums ``versions_col`` when merging state that
     already carries counts).
     """
-    pick = F.max(F.struct(
-        F.col("recorded_at").alias("recorded_at"),
-        F.col("fraud_label").isNotNull().alias("_labelled"),
-        *[F.col(c).alias(c) for c in ["fraud_label", *[c for c in _LEDGER_VALUE_COLUMNS if c != "fraud_label"]]],
-    )).alias("_pick")
+    pick = F.max(row_order()).alias("_pick")
     count = F.sum(versions_col).cast("long") if versions_col else F.count(F.lit(1))
     merged = ledger.groupBy("claim_id").agg(pick, count.alias("versions"))
     return merged.select("claim_id", *[F.col(f"_pick.{c}").alias(c) for c in _LEDGER_VALUE_COLUMNS],
