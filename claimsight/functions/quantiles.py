@@ -68,3 +68,17 @@ def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[floa
     q = F.percentile_approx("value", [float(p) for p in probs], accuracy)
     out = lv.groupBy(name_col).agg(q.alias("_q"))
     return out.select(name_col, *[F.col("_q")[i].alias(f"q{i}") for i in range(len(probs))])
+
+
+def values_reaching(df: DataFrame, columns: Sequence[str], tenths: Sequence[int]) -> dict[str, list[float]]:
+    """Per column and number of tenths, the smallest value such that so many tenths of the values do not exceed it.
+
+    NULL values do not count; a column without any other has an empty list.  Exact: running counts of
+    distinct values over sorted ranges give it, so no task holds a whole column.
+    """
+    counted = long_values(df, columns).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    totals = counted.groupBy("column_name").agg(F.sum("n").alias("total"))  # a row per column
+    reached = grouped_running_totals(counted, ["column_name"], "value", ["n"], descending=False).join(F.broadcast(totals), "column_name")
+    found = reached.groupBy("column_name").agg(F.array(*[
+        F.min(F.when(10 * F.col("cum_n") >= t * F.col("total"), F.col("value"))) for t in tenths]).alias("cuts")).collect()
+    return {c: [] for c in columns} | {r["column_name"]: r["cuts"] for r in found}
