@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimsight.functions.columns import right_closed_band
 from claimsight.functions.quantiles import exact_quantiles
+from claimsight.functions.ranking import grouped_running_totals
 from claimsight.operators.cleaning import sql_literal
 from claimsight.sources.schemas import CATEGORICAL_COLUMNS, NUMERIC_FEATURES
 
@@ -82,6 +83,16 @@ def category_code_table(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLU
     return distinct.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
 
 
+def ranked_category_codes(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
+    """The same codes as ``category_code_table``, for columns with any number of values.
+
+    The distinct values of all columns are cut into sorted ranges that are numbered in parallel.
+    """
+    values = category_code_table(df, columns).drop("code").withColumn("one", F.lit(1))
+    return grouped_running_totals(values, ["column"], "value", ["one"], descending=False) \
+        .select("column", "value", (F.col("cum_one") - 1).cast("int").alias("code"))
+
+
 def apply_category_codes(df: DataFrame, codes: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS,
                          unseen_code: int | None = None) -> DataFrame:
     """Replace each categorical value by its fitted code.

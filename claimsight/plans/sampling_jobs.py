@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators import sampling as S
+from claimsight.plans.training import artifacts_dir
 from claimsight.sources.tables import read_table
 
 
@@ -39,7 +40,9 @@ def load_or_create_splits(spark: SparkSession, claims: DataFrame, path: str | No
 
 def stratified_split(spark: SparkSession, base_dir: str, seed: int = S.DEFAULT_SEED,
                      splits_path: str | None = None) -> DataFrame:
-    return load_or_create_splits(spark, _claims(spark, base_dir), splits_path, seed)
+    """The splits of the labelled claims: written by split on the first run with a seed, reused by later ones."""
+    path = splits_path or f"{artifacts_dir(spark, base_dir)}/splits/seed={seed}"
+    return load_or_create_splits(spark, _claims(spark, base_dir), path, seed)
 
 
 def holdout_split(spark: SparkSession, base_dir: str, seed: int = S.DEFAULT_SEED) -> DataFrame:
