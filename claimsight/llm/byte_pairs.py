@@ -19,7 +19,7 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: Longest word, in bytes, whose adjacent ranks are scanned for each merge. Longer ones keep them in a heap.
 SHORT_WORD = 200
 #: Characters of text that a task encodes at once; a longer text is encoded alone.
-CHARS_AT_ONCE = 1 << 22
+CHARS_AT_ONCE = 1 << 20
 
 
 def byte_letters() -> list[str]:
@@ -146,7 +146,7 @@ class BytePairs:
                 start[own], size[own] = held, 1
             flat.append(np.array([i]))
             held += 1
-        return np.concatenate(flat or [start]), start, size
+        return np.concatenate(flat or [start]).astype("int32"), start, size
 
     def split(self, text: str) -> list[str]:
         """The words of a text. Special tokens written out in it are words of their own."""
