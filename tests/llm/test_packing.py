@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from hypothesis import given, strategies as st
 
 from claimsight.llm import packing
+from claimsight.llm.ngram_join import ngrams
 from tests.llm.helpers import documents
 
 PIECES = st.lists(st.tuples(st.integers(1, 30), st.sampled_from("ab"), st.integers(0, 5)), min_size=1, max_size=40)
@@ -58,7 +59,7 @@ def test_near_copies_are_in_different_windows(spark):
     words = [f"word{n}" for n in range(120)]
     rows = [(n, " ".join([*words, f"end{n}"]), None, f"s{n}") for n in range(4)]
     rows.append((None, rows[0][1], None, "s"))
-    bins = packing.pack_apart_from_near_copies(documents(spark, rows)).collect()
+    bins = packing.pack_documents(documents(spark, rows)).collect()
     assert sorted((b.doc_ids for b in bins), key=repr) == [[0], [1], [2], [3], [None]]
 
 
@@ -67,3 +68,25 @@ def test_many_short_texts_in_one_shard():
     bins = packing.best_fit(lengths, ["web"] * len(lengths), list(range(len(lengths))), 8192)
     assert sorted(piece for own in bins for piece in own) == list(range(len(lengths)))
     assert len(bins) <= 1.05 * sum(lengths) / 8192
+
+
+def slow_clusters(texts, similarity):
+    """Compares all texts with one another."""
+    sets = [set(ngrams(t).tolist()) or {0} for t in texts]
+    own = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= similarity * len(a | b):
+                own = [own[j] if c == own[i] else c for c in own]
+    return own
+
+
+@given(st.lists(st.lists(st.sampled_from("abc"), max_size=12).map(" ".join), max_size=25), st.sampled_from([0.4, 0.6, 0.8, 1]))
+def test_near_clusters_equal_those_of_all_pairs(texts, similarity):
+    same = lambda own: [[a == b for a in own] for b in own]
+    assert same(packing.near_clusters(texts, similarity)) == same(slow_clusters(texts, similarity))
+
+
+def test_a_shard_of_near_copies_is_one_cluster():
+    words = [f"word{n}" for n in range(80)]
+    assert len(set(packing.near_clusters([" ".join([*words, f"end{n}"]) for n in range(3000)]))) == 1
