@@ -18,13 +18,14 @@ from dataclasses import dataclass, field
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
+    GBTClassificationModel,
     GBTClassifier,
     LogisticRegression,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.operators import cleaning as C
@@ -59,7 +60,7 @@ FULL_GRIDS = {
 # Small grids inside the full grids' ranges, for routine runs.
 COMPACT_GRIDS = {
     "logistic_regression": {"C": [0.1, 1.0], "penalty": ["l2"]},
-    "random_forest": {"n_estimators": [50], "max_depth": [5, 7], "min_samples_leaf": [2],
+    "random_forest": {"n_estimators": [50, 100], "max_depth": [5, 7], "min_samples_leaf": [2],
                       "class_weight": ["balanced"]},
     "gradient_boosting": {"n_estimators": [50], "max_depth": [3], "learning_rate": [0.1], "subsample": [0.8]},
     "xgboost": {"n_estimators": [50], "max_depth": [3], "learning_rate": [0.1], "subsample": [0.8],
@@ -87,6 +88,43 @@ def grid_settings(grid: dict) -> list[dict]:
     return [dict(zip(keys, values)) for values in itertools.product(*[grid[k] for k in keys])]
 
 
+#: Parameters that make no difference to Spark's learners, which have one solver and no least number of rows for a split.
+WITHOUT_EFFECT = {"solver", "min_samples_split"}
+
+
+def shared_fits(settings: Sequence[dict]) -> list[tuple[dict, dict[int | None, list[int]]]]:
+    """What has to be fitted to judge all settings: (setting to fit, {number of trees: indexes of settings}).
+
+    Settings that differ only in parameters without effect are one fit.  So are those that differ in
+    their number of trees: the most trees are fitted, and the first of them are the smaller models.
+    """
+    fits: dict[str, tuple[dict, dict[int | None, list[int]]]] = {}
+    for i, params in enumerate(settings):
+        used = {k: v for k, v in params.items() if k not in WITHOUT_EFFECT}
+        if used.get("class_weight") == "balanced_subsample":  # weights are those of all training rows
+            used["class_weight"] = "balanced"
+        trees = used.pop("n_estimators", None)
+        fitted, by_trees = fits.setdefault(params_json(used), (used, {}))
+        by_trees.setdefault(trees, []).append(i)
+        if trees is not None:
+            fitted["n_estimators"] = max(trees, fitted.get("n_estimators", 0))
+    return list(fits.values())
+
+
+def first_trees(model, n: int | None):
+    """The boosting or forest model that consists of the first ``n`` trees of ``model`` (None: all)."""
+    if n is None or n >= model.getNumTrees:
+        return model
+    fitted = model._java_obj
+    trees = fitted.trees()[:n]
+    learned = SparkSession.active()._jvm.org.apache.spark.ml.classification
+    if isinstance(model, GBTClassificationModel):
+        fewer = learned.GBTClassificationModel(fitted.uid(), trees, fitted.treeWeights()[:n], fitted.numFeatures(), fitted.numClasses())
+    else:
+        fewer = learned.RandomForestClassificationModel(fitted.uid(), trees, fitted.numFeatures(), fitted.numClasses())
+    return model._copyValues(type(model)(fewer))
+
+
 def params_json(params: dict) -> str:
     return json.dumps(params, sort_keys=True)
 

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -24,6 +26,8 @@ from claimsight.operators import profiling as P
 from claimsight.operators import sampling as S
 from claimsight.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 PRIMARY_METRIC = "f1"
 
 # Fits run concurrently from driver threads (as CrossValidator's parallelism does);
@@ -124,23 +128,27 @@ def fold_vectors(train: DataFrame, k: int = 5, seed: int = 42) -> list[tuple[Dat
     return run_parallel(one, range(k))
 
 
-def cross_validated_predictions(folds: list[tuple[DataFrame, DataFrame]], name: str, params: dict,
-                                seed: int = 42) -> DataFrame:
-    """Train and test predictions of one model setting on every fold (model_name, fold, side, ...)."""
+def fit_folds(folds: list[tuple[DataFrame, DataFrame]], name: str, params: dict, seed: int = 42) -> list:
+    """One classifier per fold, fitted on the fold's training rows."""
     def fit(fold):
         tr, _ = fold
         return MD.build_classifier(name, params, tr.count(), seed).fit(MD.with_weights(tr, params, name))
 
-    models = run_parallel(fit, folds)
-    parts = []
-    for f, ((tr, te), clf) in enumerate(zip(folds, models)):
-        for side, data in (("train", tr), ("test", te)):
-            parts.append(_predictions(clf, data).select(F.lit(name).alias("model_name"), F.lit(f).alias("fold"),
-                                                        F.lit(side).alias("side"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return run_parallel(fit, folds)
+
+
+def fold_predictions(folds: list[tuple[DataFrame, DataFrame]], models: list, name: str) -> DataFrame:
+    """Train and test predictions of each fold's classifier (model_name, fold, side, ...)."""
+    parts = [_predictions(clf, data).select(F.lit(name).alias("model_name"), F.lit(f).alias("fold"),
+                                            F.lit(side).alias("side"), "*")
+             for f, (fold, clf) in enumerate(zip(folds, models)) for side, data in zip(("train", "test"), fold)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def cross_validated_predictions(folds: list[tuple[DataFrame, DataFrame]], name: str, params: dict,
+                                seed: int = 42) -> DataFrame:
+    """Train and test predictions of one model setting on every fold."""
+    return fold_predictions(folds, fit_folds(folds, name, params, seed), name)
 
 
 def cv_scores(preds: DataFrame) -> DataFrame:
@@ -161,26 +169,37 @@ def resolve_grids(grids) -> dict:
 def search(folds, name: str, grid: dict, seed: int = 42, keep_best: bool = False):
     """Mean class-1 F1 over the folds for every setting of ``grid``, in grid order.
 
-    With ``keep_best`` also returns the cached fold predictions of the best
-    setting, so callers can report its cross-validation scores without refitting.
+    Settings share fits where they can (see ``shared_fits``): the full boosting grids need a
+    third of a fit per setting, the full forest grid a 24th.  A setting that cannot be fitted
+    scores 0, and the cause is logged.  With ``keep_best`` also returns the cached fold
+    predictions of the best setting, so callers can report its cross-validation scores
+    without refitting.
     """
-    results, kept = [], {}
-    for i, params in enumerate(MD.grid_settings(grid)):
+    settings = MD.grid_settings(grid)
+    scores = [0.0] * len(settings)
+    best, best_preds = None, None
+    for params, by_trees in MD.shared_fits(settings):
         try:
-            preds = cross_validated_predictions(folds, name, params, seed).cache()
-            f1 = M.classification_metrics(preds.where(F.col("side") == "test"), ["fold"]).agg(
-                F.avg("f1_class_1")).first()[0]
-            results.append({"model_name": name, "params": MD.params_json(params), "cv_f1": float(f1 or 0.0)})
-            kept[i] = preds
-        except Exception:  # a setting that cannot be fitted scores 0, as a failed search does
-            results.append({"model_name": name, "params": MD.params_json(params), "cv_f1": 0.0})
-    best = max(range(len(results)), key=lambda i: (results[i]["cv_f1"], -i))
-    for i, r in enumerate(results):
-        r["is_best"] = i == best
-    for i, preds in kept.items():
-        if not (keep_best and i == best):
-            preds.unpersist()
-    return (results, kept.get(best)) if keep_best else results
+            models = fit_folds(folds, name, params, seed)
+            for trees, own in by_trees.items():
+                preds = fold_predictions(folds, [MD.first_trees(m, trees) for m in models], name).cache()
+                f1 = M.classification_metrics(preds.where(F.col("side") == "test"), ["fold"]).agg(
+                    F.avg("f1_class_1")).first()[0] or 0.0
+                for i in own:
+                    scores[i] = float(f1)
+                if best is None or (f1, -own[0]) > best:
+                    best, preds, best_preds = (f1, -own[0]), best_preds, preds
+                if preds is not None:
+                    preds.unpersist()
+        except Exception:
+            log.exception("%s can't be fitted with %s", name, params)
+    chosen = max(range(len(settings)), key=lambda i: (scores[i], -i))
+    results = [{"model_name": name, "params": MD.params_json(params), "cv_f1": scores[i], "is_best": i == chosen}
+               for i, params in enumerate(settings)]
+    if best_preds is not None and not (keep_best and best[1] == -chosen):
+        best_preds.unpersist()
+        best_preds = None
+    return (results, best_preds) if keep_best else results
 
 
 def train_fraud_models(spark: SparkSession, base_dir: str, models: Sequence[str] = tuple(MD.MODEL_NAMES),
@@ -214,6 +233,7 @@ def train_fraud_models(spark: SparkSession, base_dir: str, models: Sequence[str]
             preds.count()
             return name, params, found, preds
         except Exception:  # a model that fails is left out, not fatal
+            log.exception("%s is left out: no cross-validation", name)
             return name, None, found, None
 
     for name, params, found, preds in run_parallel(cv_one, models, len(models)):
@@ -240,6 +260,7 @@ def train_fraud_models(spark: SparkSession, base_dir: str, models: Sequence[str]
             clf = MD.build_classifier(name, params, n_train, seed).fit(MD.with_weights(train_rows, params, name))
             return name, PipelineModel(stages=[*pre.stages(), clf])
         except Exception:  # a model that fails is left out, not fatal
+            log.exception("%s is left out: no fit", name)
             return name, None
 
     fitted: dict[str, PipelineModel] = {
@@ -381,6 +402,7 @@ def grid_search(spark: SparkSession, base_dir: str, grids=None, models: Sequence
         try:
             found = search(folds, name, resolve_grids(grids)[name], seed)
         except Exception:
+            log.exception("the search for %s failed", name)
             found = [{"model_name": name, "params": MD.params_json(MD.DEFAULT_PARAMS[name]), "cv_f1": 0.0,
                       "is_best": True}]
         rows += found
@@ -403,7 +425,7 @@ def cross_validate(spark: SparkSession, base_dir: str, models: Sequence[str] = t
         try:
             parts.append(cross_validated_predictions(folds, name, MD.DEFAULT_PARAMS[name], seed))
         except Exception:
-            continue
+            log.exception("%s is left out", name)
     preds = parts[0]
     for p in parts[1:]:
         preds = preds.unionByName(p)
