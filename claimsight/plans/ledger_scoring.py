@@ -1,4 +1,4 @@
-"""Score every claim of the ledger for fraud, with a model learned from the investigated ones."""
+"""Judge every claim of the ledger: by a model learned from the investigated ones, and by how unlike the others it is."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsight.functions.columns import days_between, is_confirmed_fraud
+from claimsight.operators.history import claim_history_features
 from claimsight.operators.ledger import latest_claim_ledger
+from claimsight.operators.unusual import unusual_rows
 from claimsight.plans.ledger_reports import score_table
 from claimsight.plans.training import artifacts_dir, run_parallel
 from claimsight.session import materialize
@@ -100,3 +102,21 @@ def score_claim_ledger(spark: SparkSession, base_dir: str, root: str | None = No
     table = score_table(spark, f"{root}/scores")
     table.apply(scores.withColumn("scored_at", F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")), [(run, 0)])
     return table.read()
+
+
+#: What makes a claim unusual: the categories of ``claim_cells``, and what its customer claimed in the year before.
+HABITS = [*CELL, "earlier_claims", "days_since_last"]
+
+
+def claim_habits(ledger: DataFrame) -> DataFrame:
+    """Each claim's HABITS; NULL where something is missing.  Numbers are given as the lower end of their band."""
+    lower_end = lambda n: F.when(n > 0, F.pow(F.lit(2), F.floor(F.log2(n.cast("double"))))).otherwise(n).cast("long")
+    cells = claim_cells(latest_claim_ledger(ledger)).select("claim_id", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in CELL])
+    history = claim_history_features(ledger).select("claim_id", lower_end(F.col("customer_claims")).alias("earlier_claims"),
+                                                    lower_end(F.col("days_since_last")).alias("days_since_last"))
+    return cells.join(history, "claim_id")
+
+
+def detect_unusual_claims(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
+    """The claims least like the others, with the pair of values that is rarest; no investigation outcome is used."""
+    return unusual_rows(claim_habits(read_table(spark, base_dir, "claim_ledger")), HABITS, share)
