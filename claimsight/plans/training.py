@@ -471,25 +471,32 @@ def train_weighted_boosting(spark: SparkSession, base_dir: str, grid: dict | Non
 
 
 def train_decision_tree(spark: SparkSession, base_dir: str, grid: dict | None = None, seed: int = 42) -> DataFrame:
-    """A decision tree on the 70/30 holdout split, its depth, leaf size and impurity chosen on accuracy."""
+    """A decision tree on the 70/30 holdout split, its depth, leaf size and impurity chosen on accuracy.
+
+    By default all settings of the full grid are compared; ties go to the earlier one.
+    """
     claims = read_table(spark, base_dir, "warranty_claims")
     split = S.holdout_split(claims, seed).select("claim_id", "Fraud", "split")
     data = S.one_row_per_claim(claims, split).select(*claims.columns, "split").cache()
     train = data.where(F.col("split") == "train").drop("split")
     test = data.where((F.col("split") == "test") & F.col("Fraud").isNotNull()).drop("split")
-    grid = grid or MD.COMPACT_GRIDS["decision_tree"]
     pre = MD.fit_preprocessing(train)
     rows = MD.training_rows(train, pre).cache()
     # Settings are compared on accuracy over an inner hash-chosen 30% of the training rows.
     inner = rows.withColumn("_u", F.pmod(F.xxhash64(F.lit(seed), "claim_id"), F.lit(10)))
-    fit_part, check_part = inner.where(F.col("_u") >= 3), inner.where(F.col("_u") < 3)
-    best, best_acc = None, -1.0
-    for params in MD.grid_settings(grid):
+    fit_part, check_part = inner.where(F.col("_u") >= 3).cache(), inner.where(F.col("_u") < 3).cache()
+
+    def accuracy(shared) -> tuple[float, int, dict]:
+        params, by_trees = shared
         clf = MD.build_classifier("decision_tree", params, 0, seed).fit(fit_part)
-        acc = clf.transform(check_part).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        if acc is not None and acc > best_acc:
-            best, best_acc = params, acc
-    clf = MD.build_classifier("decision_tree", best or MD.DEFAULT_PARAMS["decision_tree"], 0, seed).fit(rows)
+        right = clf.transform(check_part).agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+        return right or 0.0, -min(by_trees[None]), params
+
+    settings = MD.grid_settings(grid or MD.FULL_GRIDS["decision_tree"])
+    _, _, best = max(run_parallel(accuracy, MD.shared_fits(settings)), key=lambda found: found[:2])
+    clf = MD.build_classifier("decision_tree", best, 0, seed).fit(rows)
+    for held in (rows, fit_part, check_part):
+        held.unpersist()
     model = PipelineModel(stages=[*pre.stages(), clf])
     return MD.score(model, test)
 
