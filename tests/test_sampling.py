@@ -50,6 +50,21 @@ def test_knn_with_duplicates_and_outlier(spark):
     assert [n for _, n in sorted(got[3])] == [1, 2, 4, 5, 6]
 
 
+def test_knn_over_many_blocks(spark):
+    # Points made up for the test: more than one block holds, and a place shared by 3,000 of them.
+    rng = np.random.default_rng(3)
+    xyz = np.vstack([np.round(rng.normal(size=(3000, 3)), 2), np.zeros((3000, 3))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(xyz)], "id long, a double, b double, c double")
+    got = {}
+    for r in S.nearest_neighbours(df, ["a", "b", "c"], 5).collect():
+        got.setdefault(r.id, []).append((r.rank, r.neighbour_id))
+    assert len(got) == 6000
+    for i in range(0, 6000, 7):
+        apart = np.sqrt(((xyz - xyz[i]) ** 2).sum(axis=1))
+        order = [int(j) for j in np.lexsort((np.arange(6000), apart)) if j != i][:5]
+        assert [n for _, n in sorted(got[i])] == order
+
+
 def test_stratified_split_counts_and_stability(spark, sf_dir):
     claims = read_table(spark, sf_dir, "warranty_claims")
     a = S.stratified_split(claims)
