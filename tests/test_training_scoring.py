@@ -167,6 +167,13 @@ def test_score_stream_equals_batch(spark, sf_dir, trained, scratch_dir):
     assert again.count() == batch.count()
 
 
+def test_few_training_rows_lie_in_few_partitions(spark, sf_dir):
+    claims = read_table(spark, sf_dir, "warranty_claims")
+    rows = training.MD.training_rows(claims, training.MD.fit_preprocessing(claims)).cache()
+    assert rows.count() > 0 and rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    rows.unpersist()
+
+
 def _auc(rows):
     pos = [r.fraud_probability for r in rows if r.Fraud == 1]
     neg = [r.fraud_probability for r in rows if r.Fraud == 0]
