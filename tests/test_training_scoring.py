@@ -11,6 +11,7 @@ from claimsight.operators import metrics as M
 from claimsight.operators import scoring as SC
 from claimsight.plans import claim_features, scoring_jobs, training
 from claimsight.sources import claims_csv
+from claimsight.sources.schemas import WARRANTY_CLAIMS
 from claimsight.sources.tables import read_table
 from tests import request_model as RM
 
@@ -188,3 +189,17 @@ def test_single_model_quality_floor(spark, sf_dir, job, floor):
     assert len(rows) == len({r.claim_id for r in rows})
     assert all(0 <= r.fraud_probability <= 1 and r.is_fraud == int(r.fraud_probability >= 0.5) for r in rows)
     assert _auc(rows) >= floor
+
+
+def test_few_claims_are_kept_in_one_partition(spark):
+    # Claims made up for the test: alike but for their value.
+    claims = spark.createDataFrame([tuple({"claim_id": i, "Claim_Value": float(i), "Fraud": i % 2}.get(f.name)
+                                          for f in WARRANTY_CLAIMS) for i in range(40)], WARRANTY_CLAIMS)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark doesn't always join the partitions of kept rows
+    spark.conf.set(joined, "false")
+    try:
+        kept = training.split_claims(spark, claims, None).cache()
+        assert kept.count() == 40 and kept.rdd.getNumPartitions() == 1
+        kept.unpersist()
+    finally:
+        spark.conf.unset(joined)
