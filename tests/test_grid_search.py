@@ -7,6 +7,7 @@ from pyspark.ml.linalg import Vectors
 from claimsight.operators import metrics
 from claimsight.operators import modeling
 from claimsight.plans import training
+from claimsight.sources.schemas import WARRANTY_CLAIMS
 
 
 @pytest.fixture(scope="module")
@@ -67,3 +68,25 @@ def test_a_setting_that_cannot_be_fitted_scores_0(folds, caplog):
     found = training.search(folds, "random_forest", {"n_estimators": [3], "max_depth": [-1, 3]})
     assert [r["cv_f1"] > 0 for r in found] == [False, True] and found[1]["is_best"]
     assert "can't be fitted" in caplog.text
+
+
+@pytest.fixture(scope="module")
+def claims(spark):
+    """Made-up labelled claims with a few categories; frauds are the dearer ones, with exceptions."""
+    draw = random.Random(5)
+
+    def value(field, n):
+        if field.name in ("claim_id", "Fraud"):
+            return n if field.name == "claim_id" else int((n % 2 == 0) != (n % 11 == 0))
+        number = draw.randrange(3) if field.name != "Claim_Value" else 1000 * (2 - n % 2) + n
+        kind = field.dataType.typeName()
+        return f"kind {number}" if kind == "string" else float(number) if kind == "double" else number
+
+    return spark.createDataFrame([tuple(value(f, n) for f in WARRANTY_CLAIMS) for n in range(120)], WARRANTY_CLAIMS)
+
+
+def test_jobs_over_fold_vectors_do_not_plan_their_preprocessing(claims):
+    for part in [part for fold in training.fold_vectors(claims, 2) for part in fold]:
+        plan = part._jdf.queryExecution().analyzed().toString()
+        assert plan.startswith("LogicalRDD") and len(plan.splitlines()) == 1
+        assert set(part.columns) == {"claim_id", "features", "label"} and part.count() > 0
