@@ -2,6 +2,7 @@ import json
 import random
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.linalg import Vectors
 
 from claimsight.operators import metrics
@@ -90,3 +91,15 @@ def test_jobs_over_fold_vectors_do_not_plan_their_preprocessing(claims):
         plan = part._jdf.queryExecution().analyzed().toString()
         assert plan.startswith("LogicalRDD") and len(plan.splitlines()) == 1
         assert set(part.columns) == {"claim_id", "features", "label"} and part.count() > 0
+
+
+def test_refits_share_their_preprocessing(spark, claims, tmp_path, monkeypatch):
+    claims.write.parquet(f"{tmp_path}/tables/warranty_claims.parquet")
+    fits, fit = [], modeling.fit_preprocessing
+    monkeypatch.setattr(modeling, "fit_preprocessing", lambda train: fits.append(1) or fit(train))
+    grids = {"logistic_regression": {"C": [1.0]}, "random_forest": {"n_estimators": [2], "max_depth": [2]}}
+    found = training.grid_search(spark, f"{tmp_path}/tables", grids, list(grids), out_dir=f"{tmp_path}/models").collect()
+    assert {r.model_name for r in found if r.is_best} == set(grids)
+    assert len(fits) == 5 + 1  # one for each fold and one for all refits
+    for name in grids:
+        assert PipelineModel.load(f"{tmp_path}/models/{name}").transform(claims).count() == 120
