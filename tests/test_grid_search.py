@@ -47,6 +47,17 @@ def test_first_trees_equal_a_smaller_fit(folds, name):
     assert probabilities(cut) == probabilities(small) != probabilities(large)
 
 
+@pytest.mark.parametrize("criterion", ["gini", "entropy"])
+def test_upper_levels_predict_as_a_smaller_tree(folds, criterion):
+    fit = lambda depth: modeling.build_classifier(
+        "decision_tree", {"max_depth": depth, "min_samples_leaf": 2, "criterion": criterion}, 0).fit(folds[0][0])
+    deepest = fit(8)
+    predictions = lambda model: [r.prediction for r in model.transform(folds[0][1]).orderBy("claim_id").collect()]
+    found = {depth: predictions(modeling.upper_levels(deepest, depth)) for depth in (1, 2, 4, 8)}
+    assert found == {depth: predictions(fit(depth)) for depth in found}
+    assert found[1] != found[8]
+
+
 @pytest.mark.parametrize("name, grid", [
     ("gradient_boosting", {"n_estimators": [2, 6], "max_depth": [2], "learning_rate": [0.1, 0.3], "subsample": [1.0]}),
     ("random_forest", {"n_estimators": [3, 6], "max_depth": [3], "min_samples_split": [2, 5]}),
