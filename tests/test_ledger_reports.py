@@ -74,3 +74,8 @@ def test_service_center_risk_known_values(spark):
     assert r.total_claims == 10 and r.early_failure_pct == 30.0 and r.claims_per_customer == 2.0
     # 0.4 * 30 + 0.3 * 20 + 0.3 * 10 = 21
     assert r.risk_score == 21.0
+
+
+def test_repeat_customers_are_counted_without_multiplying_rows(spark, odd_dir):
+    report = R.repeat_customer_patterns(spark, odd_dir)
+    assert "Expand" not in report._jdf.queryExecution().optimizedPlan().toString()
