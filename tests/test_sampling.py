@@ -115,3 +115,18 @@ def test_class_weights_matches_sql(spark, sf_dir, odd_dir):
     from tests.oracle import assert_same
     for base in (sf_dir, odd_dir):
         assert_same(J.class_weights(spark, base), base, S.CLASS_WEIGHTS_SQL)
+
+
+def test_smote_computes_its_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = spark.createDataFrame([(i, float(i), float(i % 7), int(i % 5 == 0)) for i in range(50)],
+                                 "claim_id long, a double, b double, Fraud int")
+    balanced = S.smote_oversample(rows.mapInPandas(counted, rows.schema), ["a", "b"], ["a", "b"])
+    assert balanced.where("Fraud = 1").count() == balanced.where("Fraud = 0").count() == 40
+    assert read.value == 50
