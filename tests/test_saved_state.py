@@ -5,7 +5,7 @@ import pytest
 
 from claimsight.operators import cleaning as C
 from claimsight.operators import features as FE
-from claimsight.plans import claim_features, model_evaluation, sampling_jobs, scoring_jobs
+from claimsight.plans import claim_features, model_evaluation, sampling_jobs, scoring_jobs, training
 from claimsight.sources.schemas import CATEGORICAL_COLUMNS
 from claimsight.sources.tables import read_table
 
@@ -57,3 +57,15 @@ def test_splits_are_written_once(spark, folder, tmp_path):
 def test_the_chosen_model_is_recorded(spark, folder, tmp_path):
     chosen = rows_of(model_evaluation.select_best_model(spark, folder, f"{tmp_path}/choice"))
     assert rows_of(spark.read.parquet(f"{tmp_path}/choice")) == chosen and sum(r[-1] for r in chosen) == 1
+
+
+def test_scoring_features_need_no_trained_model(spark, folder, monkeypatch):
+    def train(*_, **__):
+        raise AssertionError("only the preprocessing is needed")
+
+    with monkeypatch.context() as without_training:
+        without_training.setattr(training, "train_fraud_models", train)
+        alone = rows_of(scoring_jobs.prepare_scoring_features(spark, folder))
+        assert alone and rows_of(scoring_jobs.prepare_scoring_features(spark, folder)) == alone
+    training.train_fraud_models(spark, folder, models=["logistic_regression"], tune=False)
+    assert rows_of(scoring_jobs.prepare_scoring_features(spark, folder)) == alone
